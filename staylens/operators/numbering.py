@@ -4,8 +4,8 @@
 partition.  That is the right plan for small inputs, so it is used below a
 size limit.  Above it the rows are range-partitioned on the order columns
 (Spark samples the keys to balance the ranges), sorted inside each range and
-given their position in the range; a checkpoint pins those positions so that
-they are computed once, and the count of each earlier range is added as an
+given their position in the range; writing them once to the checkpoint folder
+pins those positions, and the count of each earlier range is added as an
 offset.  Only one number per range reaches the driver.
 """
 
@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.session import checkpoint_root
+from staylens.session import checkpoint_root, materialize
 
 SINGLE_TASK_LIMIT = 2_000_000
 ROWS_PER_RANGE = 4_000_000
@@ -39,8 +39,8 @@ def dense_number(df: DataFrame, order_cols: list[str], name: str,
     ranges = max(2, min(MAX_RANGES, math.ceil(total / rows_per_range)))
     placed = (df.repartitionByRange(ranges, *order_cols)
                 .sortWithinPartitions(*order_cols)
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    placed = materialize(placed, "numbering")
     range_id = F.shiftright(F.col("_pos"), _LOCAL_BITS)
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     sizes = (placed.groupBy(range_id.alias("r")).agg(F.count(F.lit(1)).alias("n"))

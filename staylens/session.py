@@ -63,3 +63,16 @@ def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/staylens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint root and return the table read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable checkpoint runs it a second time to write it) and keeps the
+    rows columnar, so later scans prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
