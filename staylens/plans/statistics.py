@@ -167,39 +167,83 @@ def _pairs(cols: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
 
 
+def pearson(x, y):
+    """Pearson r over rows where both are present; null for fewer than two rows or a constant side.
+
+    Built from the co-moment sums, so a constant column gives a null quotient
+    instead of a division error under ANSI mode.
+    """
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(F.regr_count(y, x) >= 2, r)
+
+
+def _self_r(x):
+    """1 on the diagonal unless the column has fewer than two values or is constant."""
+    return F.when((F.count(x) >= 2) & (F.var_samp(x) > 0), F.lit(1.0))
+
+
+PAIRS_PER_PASS = 32
+
+
+def _pair_r(silver: DataFrame, cols: list[str], pairs: list[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
+    """r for each pair, computed on the cluster; returns one number per pair (the matrix, not the data).
+
+    Columns without nulls go through ``pyspark.ml.stat.Correlation``, which
+    tree-aggregates the Gramian of the assembled vectors in one pass (k² work
+    per row, no per-pair generated code).  Pairs that touch a column with
+    nulls use pairwise-complete co-moments in passes of ``PAIRS_PER_PASS``.
+    A constant column has no correlation (null).
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    counts = silver.agg(F.count(F.lit(1)).alias("_n"), *[F.count(c).alias(c) for c in cols]).first()
+    n = counts["_n"]
+    dense = [c for c in cols if counts[c] == n and n > 0]
+    out: dict[tuple[str, str], float | None] = {}
+    fast = [p for p in pairs if p[0] in dense and p[1] in dense]
+    if fast and n >= 2:
+        used = sorted({c for p in fast for c in p}, key=cols.index)
+        vectors = VectorAssembler(inputCols=used, outputCol="_v").transform(
+            silver.select(*[F.col(c).cast("double").alias(c) for c in used]))
+        matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
+        idx = {c: i for i, c in enumerate(used)}
+        for a, b in fast:
+            v = float(matrix[idx[a], idx[b]])
+            out[(a, b)] = None if v != v else (1.0 if a == b else max(-1.0, min(1.0, v)))
+    else:
+        out.update({p: None for p in fast})
+    slow = [p for p in pairs if p not in out]
+    d = {c: silver[c].cast("double") for c in cols}
+    for start in range(0, len(slow), PAIRS_PER_PASS):
+        chunk = slow[start:start + PAIRS_PER_PASS]
+        row = silver.agg(*[(_self_r(d[a]) if a == b else pearson(d[a], d[b])).alias(f"p{j}")
+                           for j, (a, b) in enumerate(chunk)]).first()
+        for j, pair in enumerate(chunk):
+            out[pair] = row[f"p{j}"]
+    return out
+
+
 def correlation_matrix(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns (diagonal included), over rows where both are present.
 
-    Every unordered pair is one ``corr`` inside a single aggregate (one pass);
-    r is null for fewer than two rows or a constant column, and the diagonal
-    is exactly 1 otherwise.
+    r is null for fewer than two rows or a constant column; the diagonal is
+    exactly 1 otherwise, and r(a, b) = r(b, a) by construction.
     """
     cols = numeric_columns(silver, exclude)
-    pairs = _pairs(cols)
-    d = {c: silver[c].cast("double") for c in cols}
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.corr(d[a], d[b])
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        aggs.append(r.alias(f"p{i}"))
-    wide = silver.agg(*aggs)
-    long = wide.unpivot([], [f"p{i}" for i in range(len(pairs))], "pair", "r")
-    names = silver.sparkSession.createDataFrame(
-        [(f"p{i}", a, b) for i, (a, b) in enumerate(pairs)] + [(f"p{i}", b, a) for i, (a, b) in enumerate(pairs) if a != b],
-        "pair string, col_a string, col_b string")
-    return long.join(F.broadcast(names), "pair").select("col_a", "col_b", "r")
+    r = _pair_r(silver, cols, _pairs(cols))
+    rows = [(a, b, v) for (a, b), v in r.items()] + [(b, a, v) for (a, b), v in r.items() if a != b]
+    return silver.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def price_correlations(silver: DataFrame, target: str = "price", exclude: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Correlation of each numeric column with price, ranked from strongest positive (nulls last, then by name)."""
     cols = numeric_columns(silver, exclude)
-    t = silver[target].cast("double")
-    aggs = [(F.when(F.corr(t, t).isNotNull(), F.lit(1.0)) if c == target else F.corr(silver[c].cast("double"), t))
-            .alias(c) for c in cols]
-    long = silver.agg(*aggs).unpivot([], cols, "column_name", "r")
-    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("r"), F.asc("column_name")))
-    return long.select("column_name", "r", rank.cast("int").alias("rank")).orderBy("rank")
+    key = {c: (c, target) if c != target else (c, c) for c in cols}
+    r = _pair_r(silver, cols, list(key.values()))
+    ranked = sorted(((c, r[key[c]]) for c in cols), key=lambda x: (x[1] is None, -(x[1] or 0.0), x[0]))
+    return silver.sparkSession.createDataFrame([(c, v, i + 1) for i, (c, v) in enumerate(ranked)],
+                                               "column_name string, r double, rank int")
 
 
 def approx_price_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
