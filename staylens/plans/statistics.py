@@ -197,11 +197,14 @@ def _pair_r(silver: DataFrame, cols: list[str], pairs: list[tuple[str, str]]) ->
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
-    counts = silver.agg(F.count(F.lit(1)).alias("_n"), *[F.count(c).alias(c) for c in cols]).first()
+    d = {c: silver[c].cast("double") for c in cols}
+    counts = silver.agg(F.count(F.lit(1)).alias("_n"),
+                        *[F.array(F.count(d[c]), F.min(d[c]), F.max(d[c])).alias(c) for c in cols]).first()
     n = counts["_n"]
-    dense = [c for c in cols if counts[c] == n and n > 0]
-    out: dict[tuple[str, str], float | None] = {}
-    fast = [p for p in pairs if p[0] in dense and p[1] in dense]
+    dense = [c for c in cols if counts[c][0] == n and n > 0]
+    constant = {c for c in cols if counts[c][1] is not None and counts[c][1] == counts[c][2]}
+    out: dict[tuple[str, str], float | None] = {p: None for p in pairs if p[0] in constant or p[1] in constant}
+    fast = [p for p in pairs if p[0] in dense and p[1] in dense and p not in out]
     if fast and n >= 2:
         used = sorted({c for p in fast for c in p}, key=cols.index)
         vectors = VectorAssembler(inputCols=used, outputCol="_v").transform(
@@ -214,7 +217,6 @@ def _pair_r(silver: DataFrame, cols: list[str], pairs: list[tuple[str, str]]) ->
     else:
         out.update({p: None for p in fast})
     slow = [p for p in pairs if p not in out]
-    d = {c: silver[c].cast("double") for c in cols}
     for start in range(0, len(slow), PAIRS_PER_PASS):
         chunk = slow[start:start + PAIRS_PER_PASS]
         row = silver.agg(*[(_self_r(d[a]) if a == b else pearson(d[a], d[b])).alias(f"p{j}")
