@@ -26,8 +26,8 @@ from staylens.schemas import ANALYSIS_COLUMNS, SILVER_COLUMNS
 from staylens.session import materialize
 from staylens.sources.snapshots import with_period
 
-# Shares that stand for the reference thresholds of 2,000, 10,000 and 10,000 rows (and 300,000 missing
-# values for sparse columns) on about 400,000 rows.
+# Rare categories: a value seen in fewer than this share of all rows is relabelled (property types below 2 %,
+# bed types and cancellation policies below 5 %).  A column missing in more than 75 % of the rows is sparse.
 RARE_RULES = [("property_type", 0.02, "Outros"), ("bed_type", 0.05, "Outros"), ("cancellation_policy", 0.05, "strict")]
 SPARSE_LIMIT = 0.75
 OUTLIER_ORDER = ["price", "accommodates", "bathrooms", "extra_people"]

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a Spark result with the same query written in SQL and run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The gold reports against their reference SQL, on the sf0.01 tables and on the odd tables
+"""The gold reports against the same reports in SQL, on the sf0.01 tables and on the odd tables
 (nulls, repeated facts, orphan keys)."""
 
 from __future__ import annotations
