@@ -29,7 +29,7 @@ def property_key_text(host_id: Column, room_type: Column, property_type: Column,
                     coordinate_text(latitude), sep, coordinate_text(longitude))
 
 
-def property_key(df_cols=None) -> tuple[Column, Column]:
+def property_key() -> tuple[Column, Column]:
     """(key_text, key_md5) over the standard silver column names."""
     text = property_key_text(F.col("host_id"), F.col("room_type"), F.col("property_type"),
                              F.col("latitude"), F.col("longitude"))

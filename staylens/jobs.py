@@ -177,10 +177,8 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_month_partition(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     root = scratch_path(spark, "bronze-refresh")
-    paths = ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), "staylens_bronze", root,
-                                  csv_export=False)
+    ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), "staylens_bronze", root, csv_export=False)
     refreshed = ingest.apply_month_refresh(spark, raw, "staylens_bronze.bronze", root)
-    del paths
     return refreshed.select(*ingest.refresh_month_partition(raw).columns)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from staylens.functions.keys import property_key_text
 from staylens.operators.latest import latest_per_key
 from staylens.operators.numbering import dense_number
-from staylens.schemas import FACT_COLUMNS, GOLD_TABLES, HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES, REVIEW_ATTRIBUTES
+from staylens.schemas import FACT_COLUMNS, HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES, REVIEW_ATTRIBUTES
 from staylens.session import materialize
 from staylens.sources import sinks
 
@@ -322,4 +322,3 @@ def cluster_fact_by_period(spark: SparkSession, fact: DataFrame, path: str) -> D
 
 CLUSTER_FACT_BY_PERIOD_SQL = "SELECT * FROM fact_ocorrencias"
 
-GOLD_TABLE_NAMES = GOLD_TABLES

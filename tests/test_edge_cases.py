@@ -29,6 +29,7 @@ def test_file_names_select_months(spark):
 
 
 def test_parsing_rules(spark):
+    # made-up raw text: prices, flags, host names and amenity lists, with a null row
     df = spark.createDataFrame(
         [("$1,250.00", "t", "d'avila ana-maria", "{}"), ("$0.00", "f", "JOÃO & érica", "{TV}"),
          ("abc", "x", " \tRui e Bia  ", '{TV,"a, b"}'), (None, None, None, None)],
@@ -176,6 +177,7 @@ def test_empty_gold(spark):
 
 
 def test_broken_keys_are_found(spark):
+    # made-up star: a repeated fact id, a null property key and a fact pointing to a property that does not exist
     prop = (1, 1, 1, 1, "Apartment", "Entire home/apt", 2, 1.0, 1, 1, "Real Bed", True, False, "flexible", 10)
     fact = lambda i, p, loc: (i, 1, p, loc, p, Decimal("100.00"), None, None, 1, 2, 2019, 1)
     g = _gold(spark, facts=[fact(1, 1, 1), fact(1, 1, 1), fact(2, None, 1), fact(3, 9, 1)], props=[prop],
@@ -195,12 +197,11 @@ def test_broken_keys_are_found(spark):
 def test_month_refresh_keeps_latest_delivery(spark):
     from staylens.plans.ingest import refresh_month_partition
     t0 = dt.datetime(2019, 12, 2)
-    base = {c: None for c in ["name", "host_name", "price"]}
+    # made-up deliveries: a re-delivery with a later load time and a new price, an exact repeat, another month
     rows = [(1, "dez2019.csv", t0, "2019-12-01", 7, "$100.00"), (1, "dez2019.csv", t0 + dt.timedelta(days=9),
                                                                    "2019-12-01", 7, "$120.00"),
             (1, "dez2019.csv", t0 + dt.timedelta(days=9), "2019-12-01", 7, "$120.00"),
             (2, "nov2019.csv", t0, "2019-11-30", 8, "$50.00")]
-    del base
     df = spark.createDataFrame(rows, "id long, file_name string, loaded_at timestamp, last_scraped string, "
                                      "host_id long, price string")
     got = refresh_month_partition(df, 2019, 12).collect()
