@@ -46,15 +46,20 @@ def strip_spaces(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+_RUN_MARK = "\ue000"  # a private-use character, absent from real text
+
+
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
-    ``initcap`` alone only splits on spaces ('Ana-maria'); splitting the text
-    into runs of letters and runs of other characters first gives 'Ana-Maria'
-    and "D'Ávila", for letters of any script.
+    ``initcap`` alone only starts words after spaces ('Ana-maria').  Marking
+    every letter that follows a non-letter with a private-use character and a
+    space lets ``initcap`` start a word there too; removing the marks gives
+    'Ana-Maria' and "D'Ávila", for letters of any script.  Every step is a
+    built-in with generated code, so the parsing projection stays compiled.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.when(c.isNotNull(), F.array_join(F.transform(runs, lambda r: F.initcap(r)), ""))
+    marked = F.regexp_replace(c, r"(?<=\P{L})(?=\p{L})", _RUN_MARK + " ")
+    return F.replace(F.initcap(marked), F.lit(_RUN_MARK + " "), F.lit(""))
 
 
 def clean_name(c: Column) -> Column:

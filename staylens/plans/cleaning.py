@@ -42,7 +42,10 @@ def parse_listing_fields(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
     ``carry`` names extra columns (such as ``ano`` and ``mes``) passed through unchanged.
     """
-    t = lambda c: null_if_missing(F.col(c))
+    text_cols = [c for c in ANALYSIS_COLUMNS if c != "host_id"]
+    raw = raw.select("id", "file_name", "loaded_at", "host_id",
+                     *[null_if_missing(F.col(c)).alias(c) for c in text_cols], *carry)
+    t = F.col
     money = lambda c: parse_money(t(c)).alias(c)
     ints = lambda c: parse_int(t(c)).alias(c)
     dbl = lambda c: parse_double(t(c)).alias(c)

@@ -135,3 +135,12 @@ def test_silver_pipeline_output_is_complete_and_typed(spark, data_root):
     assert len(pdf) > 0 and not pdf.isna().any().any()
     assert pdf.row_id.is_unique and list(pdf.columns)[0] == "row_id"
     assert set(pdf.cancellation_policy) <= set(pd.Series(pdf.cancellation_policy).unique())
+
+
+def test_stream_kpis_are_stable_across_restarts(spark, sf_dir, tmp_path):
+    out, ck = str(tmp_path / "published"), str(tmp_path / "ck")
+    first = sorted(tuple(r) for r in streaming.stream_monthly_kpis(spark, sf_dir, out, ck).collect())
+    again = sorted(tuple(r) for r in streaming.stream_monthly_kpis(spark, sf_dir, out, ck).collect())
+    assert first == again and len(first) == 12
+    from staylens.plans.ingest import ingest_monthly_snapshots
+    assert sum(r[2] for r in first) == ingest_monthly_snapshots(Tables(spark, sf_dir).listing_snapshots).count()
