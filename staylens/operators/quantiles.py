@@ -46,9 +46,8 @@ class Fences:
 
 def fit_fences(df: DataFrame, column: str, k: float = 1.5) -> tuple[Fences, int]:
     """Fences of one column and the number of input rows, from one aggregate."""
-    row = df.agg(F.count(F.col(column)).alias("n"), quantiles(F.col(column), [0.25, 0.75]).alias("q"),
-                 F.count(F.lit(1)).alias("rows")).first()
-    q = row["q"] or [None, None]
+    row = df.agg(F.count(F.col(column)).alias("n"), F.count(F.lit(1)).alias("rows")).first()
+    q = column_quantiles(df, [column], [0.25, 0.75])[column]
     return Fences(column, row["n"], q[0], q[1], k), row["rows"]
 
 
@@ -66,3 +65,88 @@ def fence_columns(column: str, q: Column, k: float) -> list[Column]:
     iqr = q3 - q1
     return [q1.alias("q1"), q3.alias("q3"), iqr.alias("iqr"), (q1 - F.lit(k) * iqr).alias("lower"),
             (q3 + F.lit(k) * iqr).alias("upper")]
+
+
+# Above this many distinct values (estimated) a column's quantiles are ranked across the cluster instead of
+# inside one ``percentile`` buffer.
+MAP_LIMIT = 1_000_000
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                     map_limit: int = MAP_LIMIT) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column over its non-null values, as numbers on the driver.
+
+    A first aggregate estimates each column's distinct values.  Columns with
+    few (prices, counts, scores) use one ``percentile`` aggregate.  Columns
+    with many (ids, coordinates) are ranked on the cluster: a count per
+    distinct value, range-partitioned by (column, value), a running count
+    inside each range plus the counts of earlier ranges; only the few values
+    that sit at the target ranks come back.
+    """
+    if not columns:
+        return {}
+    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).first()
+    small = [c for c in columns if est[c] <= map_limit]
+    big = [c for c in columns if est[c] > map_limit]
+    out: dict[str, list[float | None]] = {}
+    if small:
+        row = df.agg(*[quantiles(F.col(c), probs).alias(c) for c in small]).first()
+        out.update({c: list(row[c]) if row[c] is not None else [None] * len(probs) for c in small})
+    if big:
+        out.update(ranked_quantiles(df, big, probs))
+    return out
+
+
+def ranked_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                     rows_per_range: int = 4_000_000) -> dict[str, list[float | None]]:
+    """Exact quantiles by distributed ranking of distinct values (see ``column_quantiles``)."""
+    from pyspark.sql import Window
+
+    from staylens.session import materialize
+
+    values = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+              .unpivot([], columns, "c", "v").where(F.col("v").isNotNull()))
+    counts = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
+    sizes = {r["c"]: (r["n"], r["d"]) for r in counts.groupBy("c").agg(
+        F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
+    distinct = sum(d for _, d in sizes.values())
+    ranges = max(1, min(20_000, -(-distinct // rows_per_range)))
+    placed = materialize(counts.repartitionByRange(ranges, "c", "v").withColumn("r", F.spark_partition_id()),
+                         "ranked-values")
+    totals = placed.groupBy("r", "c").agg(F.sum("w").alias("t")).orderBy("c", "r").collect()
+    offsets, running = {}, {}
+    for row in totals:
+        offsets[f"{row['r']}|{row['c']}"] = running.get(row["c"], 0)
+        running[row["c"]] = running.get(row["c"], 0) + row["t"]
+    offset_map = F.create_map(*[x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))])
+    before = (F.element_at(offset_map, F.concat_ws("|", F.col("r").cast("string"), F.col("c")))
+              + F.coalesce(F.sum("w").over(Window.partitionBy("r", "c").orderBy("v")
+                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranked = placed.withColumn("before", before)
+    wanted: dict[str, list[int]] = {}
+    for c in columns:
+        n = sizes.get(c, (0, 0))[0]
+        wanted[c] = sorted({k for p in probs for k in (int(p * (n - 1)), min(int(p * (n - 1)) + 1, n - 1))}) if n else []
+    hit = F.lit(False)
+    for c, ks in wanted.items():
+        for k in ks:
+            hit = hit | ((F.col("c") == c) & (F.col("before") <= k) & (F.col("before") + F.col("w") > k))
+    found = ranked.where(hit).select("c", "v", "before", "w").collect()
+    out = {}
+    for c in columns:
+        n = sizes.get(c, (0, 0))[0]
+        if not n:
+            out[c] = [None] * len(probs)
+            continue
+        rows = [r for r in found if r["c"] == c]
+
+        def at(k, rows=rows):
+            return next(r["v"] for r in rows if r["before"] <= k < r["before"] + r["w"])
+        res = []
+        for p in probs:
+            pos = p * (n - 1)
+            k = int(pos)
+            lo, hi = at(k), at(min(k + 1, n - 1))
+            res.append(lo + (pos - k) * (hi - lo))
+        out[c] = res
+    return out

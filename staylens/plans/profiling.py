@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from staylens.functions.missing import MISSING_MARKERS, is_missing
 from staylens.functions.numeric import exact_div, pct, round_dbl, round_dec
 from staylens.functions.parsing import parse_money
-from staylens.operators.quantiles import quantiles
+from staylens.operators.quantiles import column_quantiles, quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 
@@ -82,18 +82,24 @@ RAW_SCHEMA = [("id", "bigint"), ("file_name", "string"), ("loaded_at", "timestam
 COLUMN_PROFILE_SQL = column_profile_sql(RAW_SCHEMA)
 
 
-def _numeric_stats(c: str) -> Column:
+def _numeric_stats(c: str, q: list[float | None]) -> Column:
+    """Count, mean, deviation and extremes of a column, with its quartiles ``q`` computed beforehand."""
     v = F.col(c).cast("double")
-    q = quantiles(F.col(c), [0.25, 0.5, 0.75])
+    lit = lambda x: F.lit(x).cast("double")
     return F.struct(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-                    F.min(v).alias("min"), q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"),
+                    F.min(v).alias("min"), lit(q[0]).alias("q25"), lit(q[1]).alias("q50"), lit(q[2]).alias("q75"),
                     F.max(v).alias("max"))
 
 
+def _quartiles(df: DataFrame, cols: list[str]) -> dict[str, list[float | None]]:
+    return column_quantiles(df, cols, [0.25, 0.5, 0.75])
+
+
 def describe_numeric(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of every numeric column, as doubles."""
     cols = numeric_columns(silver, exclude)
-    wide = silver.agg(*[_numeric_stats(c).alias(c) for c in cols])
+    q = _quartiles(silver, cols)
+    wide = silver.agg(*[_numeric_stats(c, q[c]).alias(c) for c in cols])
     return wide.unpivot([], cols, "column_name", "s").select("column_name", "s.*")
 
 
@@ -127,8 +133,9 @@ def describe_all(silver: DataFrame) -> DataFrame:
     numeric = numeric_columns(silver)
     other = [c for c in silver.columns if c not in numeric]
     rows = F.count(F.lit(1))
+    q = _quartiles(silver, numeric)
     base = silver.agg(rows.alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_m_{c}") for c in silver.columns],
-                      *[_numeric_stats(c).alias(c) for c in numeric])
+                      *[_numeric_stats(c, q[c]).alias(c) for c in numeric])
     missing = (base.unpivot(["_rows"], [f"_m_{c}" for c in silver.columns], "column_name", "missing")
                .select(F.substring("column_name", 4, 1000).alias("column_name"), "missing", "_rows"))
     stats = base.unpivot([], numeric, "column_name", "s").select("column_name", "s.*") if numeric else None

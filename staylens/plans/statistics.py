@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.quantiles import quantiles
+from staylens.operators.quantiles import column_quantiles, quantiles
 from staylens.plans.profiling import SILVER_NUMERIC, numeric_columns
 
 OUTLIER_COLUMNS = ["price", "accommodates", "bathrooms", "extra_people"]
@@ -23,8 +23,9 @@ OUTLIER_COLUMNS = ["price", "accommodates", "bathrooms", "extra_people"]
 def iqr_fences(silver: DataFrame, k: float = 1.5, exclude: tuple[str, ...] = ("row_id", "ano", "mes")) -> DataFrame:
     """Quartiles and k x IQR fences of every numeric column (one aggregate for all columns)."""
     cols = numeric_columns(silver, exclude)
-    wide = silver.agg(*[F.struct(F.count(c).alias("n"), quantiles(F.col(c), [0.25, 0.75]).alias("q")).alias(c)
-                        for c in cols])
+    q = column_quantiles(silver, cols, [0.25, 0.75])
+    wide = silver.agg(*[F.struct(F.count(c).alias("n"),
+                                 F.array(*[F.lit(x).cast("double") for x in q[c]]).alias("q")).alias(c) for c in cols])
     long = wide.unpivot([], cols, "column_name", "s")
     q1, q3 = F.col("s.q")[0], F.col("s.q")[1]
     iqr = q3 - q1
@@ -45,11 +46,10 @@ def box_stats(silver: DataFrame, columns: list[str] = OUTLIER_COLUMNS, k: float
     The quartiles are one aggregate; the fences are applied as literals in a
     second aggregate.
     """
-    q = silver.agg(*[quantiles(F.col(c), [0.25, 0.5, 0.75]).alias(c) for c in columns]).first()
+    q = column_quantiles(silver, columns, [0.25, 0.5, 0.75])
     parts = []
     for c in columns:
-        qs = q[c] or [None, None, None]
-        q1, med, q3 = qs
+        q1, med, q3 = q[c]
         if q1 is None:
             lower = upper = iqr = None
         else:

@@ -206,3 +206,18 @@ def test_month_refresh_keeps_latest_delivery(spark):
                                      "host_id long, price string")
     got = refresh_month_partition(df, 2019, 12).collect()
     assert [(r.id, r.price, r.mes) for r in got] == [(1, "$120.00", 12)]
+
+
+def test_ranked_quantiles_equal_percentile(spark):
+    from staylens.operators.quantiles import column_quantiles, quantiles, ranked_quantiles
+    df = spark.range(0, 20000).select((F.col("id") * 7 % 1013).alias("a"), (F.col("id") * 1.5).alias("b"),
+                                      F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 17).alias("c"))
+    probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
+    exact = df.agg(*[quantiles(F.col(c), probs).alias(c) for c in "abc"]).first()
+    ranked = ranked_quantiles(df, ["a", "b", "c"], probs, rows_per_range=500)
+    forced = column_quantiles(df, ["a", "b", "c"], probs, map_limit=10)
+    for c in "abc":
+        assert all(abs(x - y) < 1e-9 for x, y in zip(exact[c], ranked[c]))
+        assert all(abs(x - y) < 1e-9 for x, y in zip(exact[c], forced[c]))
+    empty = df.where("a < 0")
+    assert ranked_quantiles(empty, ["a"], probs) == {"a": [None] * len(probs)}
