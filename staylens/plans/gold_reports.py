@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import dbl_avg, dec_avg, exact_div, int_avg, pct, round_dbl, round_dec
+from staylens.operators.quantiles import column_quantiles
 
 
 def _props(t, *cols: str) -> DataFrame:
@@ -614,8 +615,9 @@ ORDER BY p.accommodates, p.bedrooms
 def price_quality_matrix(t, min_reviews: int = 5) -> DataFrame:
     """Reviewed properties split at the median of their mean price and the median of their rating.
 
-    The two medians are one-row statistics; they are fetched and applied as
-    literals rather than attached with a join.
+    The two medians are fetched and applied as literals rather than attached
+    with a join; per-property means have as many distinct values as there are
+    properties, so they go through the size-checked quantile routine.
     """
     rows = (t.dim_reviews.where(F.col("number_of_reviews") >= min_reviews)
             .select("srk_property_id", "review_scores_rating")
@@ -623,10 +625,9 @@ def price_quality_matrix(t, min_reviews: int = 5) -> DataFrame:
             .join(_facts(t, "price"), "srk_property_id"))
     per_property = (rows.groupBy("srk_property_id")
                     .agg(dec_avg("price").alias("a"), dbl_avg("review_scores_rating").alias("b")))
-    med = per_property.agg(F.percentile(F.col("a").cast("double"), 0.5).alias("ma"),
-                           F.percentile("b", 0.5).alias("mb")).first()
+    med = column_quantiles(per_property, ["a", "b"], [0.5])
     a, b = F.col("a").cast("double"), F.col("b")
-    ma, mb = F.lit(med["ma"]).cast("double"), F.lit(med["mb"]).cast("double")
+    ma, mb = F.lit(med["a"][0]).cast("double"), F.lit(med["b"][0]).cast("double")
     segment = (F.when((a >= ma) & (b >= mb), "premium").when((a >= ma) & (b < mb), "expensive")
                .when((a < ma) & (b >= mb), "value").otherwise("economy"))
     return (per_property.groupBy(segment.alias("segment"))
