@@ -90,19 +90,6 @@ def sparse_columns(raw: DataFrame, limit: float = SPARSE_LIMIT) -> list[str]:
     return [r["column_name"] for r in drop_sparse_columns(raw, limit).where("dropped").collect()]
 
 
-def _raw_columns_sql() -> list[tuple[str, bool]]:
-    text_cols = ["last_scraped", "name", "host_name", "host_response_time", "host_response_rate", "host_is_superhost",
-                 "host_listings_count", "latitude", "longitude", "property_type", "room_type", "accommodates",
-                 "bathrooms", "bedrooms", "beds", "bed_type", "amenities", "price", "security_deposit",
-                 "cleaning_fee", "guests_included", "extra_people", "minimum_nights", "maximum_nights",
-                 "number_of_reviews", "review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
-                 "review_scores_checkin", "review_scores_communication", "review_scores_location",
-                 "review_scores_value", "instant_bookable", "is_business_travel_ready", "cancellation_policy",
-                 "square_feet"]
-    return [("id", False), ("file_name", True), ("loaded_at", False)] + [
-        (c, c != "host_id") for c in text_cols[:5]] + [("host_id", False)] + [(c, True) for c in text_cols[5:]]
-
-
 def _missing_sql(c: str, text: bool) -> str:
     return f"({c} IS NULL OR {c} IN ({_markers_sql()}))" if text else f"({c} IS NULL)"
 

@@ -145,9 +145,8 @@ def describe_all(silver: DataFrame) -> DataFrame:
                   .unpivot([], other, "column_name", "value").where(F.col("value").isNotNull()))
         counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         best = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"), F.max("n").alias("freq"))
-        top = (counts.join(best, "column_name").where(F.col("n") == F.col("freq"))
-               .groupBy("column_name", "distinct", "freq").agg(F.min("value").alias("top")))
-        tops = top
+        tops = (counts.join(best, "column_name").where(F.col("n") == F.col("freq"))
+                .groupBy("column_name", "distinct", "freq").agg(F.min("value").alias("top")))
     out = missing
     if stats is not None:
         out = out.join(stats, "column_name", "left")
