@@ -161,6 +161,10 @@ def top_performer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.top_performer_profile(Tables(spark, folder))
 
 
+def property_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_reports.property_price_changes(Tables(spark, folder))
+
+
 # Ingestion, streaming and cleaning
 
 def ingest_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:

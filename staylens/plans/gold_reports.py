@@ -740,3 +740,34 @@ JOIN dim_hosts h ON h.srk_host_id = p.srk_host_id
 JOIN fact_ocorrencias f ON f.srk_property_id = p.srk_property_id
 JOIN dim_reviews r ON r.srk_property_id = p.srk_property_id
 """
+
+
+def property_price_changes(t) -> DataFrame:
+    """Per month: properties priced in that month and in an earlier month, how many raised, cut or kept their
+    price against their previous priced month, and the mean percent change.
+
+    A property's price in a month is the exact mean of its priced facts
+    (price above 0) that month, so repeated facts do not count twice.  The
+    previous month comes from a lag over each property's months; a property
+    has at most one row per month, so no window partition is large.
+    """
+    monthly = (t.fact_ocorrencias.where(F.col("srk_property_id").isNotNull() & (F.col("price") > 0))
+               .groupBy("srk_property_id", "ano", "mes").agg(dec_avg("price").cast("double").alias("p")))
+    previous = F.lag("p").over(Window.partitionBy("srk_property_id").orderBy("ano", "mes"))
+    changes = monthly.withColumn("prev", previous).where(F.col("prev").isNotNull())
+    diff = F.col("p") - F.col("prev")
+    return (changes.groupBy("ano", "mes")
+            .agg(F.count(F.lit(1)).alias("properties"), F.count_if(diff > 0).alias("rises"),
+                 F.count_if(diff < 0).alias("cuts"), F.count_if(diff == 0).alias("unchanged"),
+                 round_dbl(F.avg(diff * 100 / F.col("prev"))).alias("mean_change_pct"))
+            .orderBy("ano", "mes"))
+
+
+PROPERTY_PRICE_CHANGES_SQL = f"""
+WITH m AS (SELECT srk_property_id, ano, mes, avg(price)::DOUBLE AS p FROM fact_ocorrencias
+           WHERE srk_property_id IS NOT NULL AND price > 0 GROUP BY 1, 2, 3),
+c AS (SELECT ano, mes, p, lag(p) OVER (PARTITION BY srk_property_id ORDER BY ano, mes) AS prev FROM m)
+SELECT ano, mes, count(*) AS properties, count_if(p > prev) AS rises, count_if(p < prev) AS cuts,
+       count_if(p = prev) AS unchanged, {_r('avg((p - prev) * 100 / prev)')} AS mean_change_pct
+FROM c WHERE prev IS NOT NULL GROUP BY ano, mes ORDER BY ano, mes
+"""

@@ -29,6 +29,7 @@ REPORTS = [
     (g.price_quality_matrix, g.PRICE_QUALITY_MATRIX_SQL),
     (g.market_gaps, g.MARKET_GAPS_SQL),
     (g.top_performer_profile, g.TOP_PERFORMER_PROFILE_SQL),
+    (g.property_price_changes, g.PROPERTY_PRICE_CHANGES_SQL),
 ]
 
 
