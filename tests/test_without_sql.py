@@ -144,3 +144,17 @@ def test_stream_kpis_are_stable_across_restarts(spark, sf_dir, tmp_path):
     assert first == again and len(first) == 12
     from staylens.plans.ingest import ingest_monthly_snapshots
     assert sum(r[2] for r in first) == ingest_monthly_snapshots(Tables(spark, sf_dir).listing_snapshots).count()
+
+
+def test_layer_run_resumes_from_finished_layers(spark, data_root, tmp_path):
+    from staylens.plans.ingest import layer_refresh_run
+    raw = Tables(spark, os.path.join(data_root, "sf0.001")).listing_snapshots
+    root = str(tmp_path / "layers")
+    first = sorted(tuple(r) for r in layer_refresh_run(spark, raw, root, "run-a").collect())
+    marker = tmp_path / "layers" / "run-a" / "silver" / "_SUCCESS"
+    stamp = marker.stat().st_mtime_ns
+    again = sorted(tuple(r) for r in layer_refresh_run(spark, raw, root, "run-a").collect())
+    assert first == again and marker.stat().st_mtime_ns == stamp
+    counts = {(layer, table): n for layer, table, n, _ in first}
+    assert counts[("gold", "fact_ocorrencias")] == counts[("silver", "listing_months")]
+    assert all(failed == 0 for *_, failed in first)
