@@ -165,6 +165,10 @@ def property_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.property_price_changes(Tables(spark, folder))
 
 
+def host_portfolio_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_reports.host_portfolio_trend(Tables(spark, folder))
+
+
 # Ingestion, streaming and cleaning
 
 def ingest_monthly_snapshots(spark: SparkSession, folder: str) -> DataFrame:

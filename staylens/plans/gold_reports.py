@@ -771,3 +771,29 @@ SELECT ano, mes, count(*) AS properties, count_if(p > prev) AS rises, count_if(p
        count_if(p = prev) AS unchanged, {_r('avg((p - prev) * 100 / prev)')} AS mean_change_pct
 FROM c WHERE prev IS NOT NULL GROUP BY ano, mes ORDER BY ano, mes
 """
+
+
+def host_portfolio_trend(t) -> DataFrame:
+    """Per host and month: properties with a snapshot, facts, mean price, and the change in properties since
+    the host's previous month with facts.
+
+    Facts carry their host key, so no join is needed.  The aggregate is
+    keyed by (host, year, month) and combines map-side, which keeps the
+    property manager's many rows from meeting in one task; the lag then runs
+    per host over at most one row per month.  The result has one row per
+    host-month, so it is left unordered.
+    """
+    monthly = (t.fact_ocorrencias.where(F.col("srk_host_id").isNotNull())
+               .groupBy("srk_host_id", "ano", "mes")
+               .agg(F.countDistinct("srk_property_id").alias("properties"), F.count(F.lit(1)).alias("facts"),
+                    _money("price").alias("mean_price")))
+    previous = F.lag("properties").over(Window.partitionBy("srk_host_id").orderBy("ano", "mes"))
+    return monthly.withColumn("property_change", F.col("properties") - previous)
+
+
+HOST_PORTFOLIO_TREND_SQL = f"""
+WITH m AS (SELECT srk_host_id, ano, mes, count(DISTINCT srk_property_id) AS properties, count(*) AS facts,
+                  {_r('avg(price)')} AS mean_price
+           FROM fact_ocorrencias WHERE srk_host_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, properties - lag(properties) OVER (PARTITION BY srk_host_id ORDER BY ano, mes) AS property_change FROM m
+"""

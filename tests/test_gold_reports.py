@@ -30,6 +30,7 @@ REPORTS = [
     (g.market_gaps, g.MARKET_GAPS_SQL),
     (g.top_performer_profile, g.TOP_PERFORMER_PROFILE_SQL),
     (g.property_price_changes, g.PROPERTY_PRICE_CHANGES_SQL),
+    (g.host_portfolio_trend, g.HOST_PORTFOLIO_TREND_SQL),
 ]
 
 
