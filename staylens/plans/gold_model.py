@@ -297,6 +297,18 @@ def propagate_deletes(t, deleted: DataFrame | None = None) -> dict[str, DataFram
     return {"dim_properties": props, "dim_reviews": reviews, "fact_ocorrencias": facts}
 
 
+def propagate_key_changes(child: DataFrame, column: str, changes: DataFrame) -> DataFrame:
+    """Rewrite a foreign key after parent keys changed: ``changes`` holds (old_key, new_key) pairs, one per old
+    key; a child key found there takes the new value (null when the parent was removed), others stay.
+
+    The changes are joined, not collected, so any number of keys can move.
+    """
+    mapping = changes.select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new"), F.lit(True).alias("_hit"))
+    joined = child.join(mapping, F.col(column) == F.col("_old"), "left")
+    return (joined.withColumn(column, F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(column)))
+            .select(*child.columns))
+
+
 PROPAGATE_DELETES_SQL = """
 WITH d AS (SELECT DISTINCT srk_property_id FROM dim_properties
            WHERE srk_property_id NOT IN (SELECT srk_property_id FROM fact_ocorrencias

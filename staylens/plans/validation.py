@@ -63,6 +63,28 @@ PRIMARY_KEYS = [("dim_hosts", "srk_host_id"), ("dim_locations", "srk_location_id
 FACT_KEYS = ["srk_host_id", "srk_property_id", "srk_location_id", "srk_review_id"]
 
 
+def null_keys(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, violations): rows where each key column is null, from one aggregate."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return counts.unpivot([], columns, "column_name", "violations").withColumn(
+        "violations", F.col("violations").cast("long"))
+
+
+def duplicate_keys(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Key values (all columns non-null) that occur in more than one row, with their row count."""
+    present = F.lit(True)
+    for c in columns:
+        present = present & F.col(c).isNotNull()
+    return df.where(present).groupBy(*columns).count().where(F.col("count") > 1)
+
+
+def orphan_keys(child: DataFrame, parent: DataFrame, child_column: str, parent_column: str) -> DataFrame:
+    """Child rows whose non-null key matches no parent key (a null key is not an orphan)."""
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
+    return (child.where(F.col(child_column).isNotNull())
+            .join(keys, F.col(child_column) == F.col("_parent_key"), "left_anti"))
+
+
 def _check(check: str, table: str, column: str, violations) -> DataFrame:
     return violations.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
                              F.lit(column).alias("column_name"), F.col("v").cast("long").alias("violations"))
@@ -78,13 +100,10 @@ def gold_integrity_report(t) -> DataFrame:
     nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_KEYS])
     checks = [_check("null_key", "fact_ocorrencias", c, nulls.select(F.col(c).alias("v"))) for c in FACT_KEYS]
     for table, column in PRIMARY_KEYS:
-        repeated = (t.table(table).where(F.col(column).isNotNull()).groupBy(column).count()
-                    .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v")))
+        repeated = duplicate_keys(t.table(table).select(column), [column]).agg(F.count(F.lit(1)).alias("v"))
         checks.append(_check("duplicate_key", table, column, repeated))
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        keys = t.table(parent).select(F.col(parent_column).alias("_parent_key"))
-        orphans = (t.table(child).select(column).where(F.col(column).isNotNull())
-                   .join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
+        orphans = (orphan_keys(t.table(child).select(column), t.table(parent), column, parent_column)
                    .agg(F.count(F.lit(1)).alias("v")))
         checks.append(_check("orphan_key", child, column, orphans))
     return _union(checks).withColumn("passed", F.col("violations") == 0)

@@ -221,3 +221,17 @@ def test_ranked_quantiles_equal_percentile(spark):
         assert all(abs(x - y) < 1e-9 for x, y in zip(exact[c], forced[c]))
     empty = df.where("a < 0")
     assert ranked_quantiles(empty, ["a"], probs) == {"a": [None] * len(probs)}
+
+
+def test_key_checks_and_key_changes(spark):
+    from staylens.plans.gold_model import propagate_key_changes
+    # made-up child and parent keys: a repeat, a null, an orphan, and keys that move or disappear
+    child = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 99), (4, 11)], "id long, parent long")
+    parent = spark.createDataFrame([(10,), (11,)], "key long")
+    assert [tuple(r) for r in validation.null_keys(child, ["parent"]).collect()] == [("parent", 1)]
+    assert [(r.id, r["count"]) for r in validation.duplicate_keys(child, ["id"]).collect()] == [(4, 2)]
+    assert [r.id for r in validation.orphan_keys(child, parent, "parent", "key").collect()] == [4]
+    changes = spark.createDataFrame([(10, 20), (11, None)], "old_key long, new_key long")
+    moved = sorted(((r.id, r.parent) for r in propagate_key_changes(child, "parent", changes).collect()),
+                   key=lambda x: (x[0], x[1] is not None, x[1] or 0))
+    assert moved == [(1, 20), (2, 20), (3, None), (4, None), (4, 99)]
