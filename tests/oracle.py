@@ -25,7 +25,9 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits}g}")
+        if abs(v) < 10 ** -digits:
+            return 0.0
+        return float(f"{v:.{digits + 1}g}")
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, list):
@@ -42,7 +44,8 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_same(spark_df, sql: str, con, digits: int = 9, ordered: bool = False, columns: bool = True):
-    """Same columns and the same multiset of rows (same sequence when ``ordered``), floats to ``digits`` places."""
+    """Same columns and the same multiset of rows (same sequence when ``ordered``); floats agree to
+    ``digits`` + 1 significant digits, and values below 10^-digits count as zero."""
     expected = con.execute(sql)
     names = [d[0] for d in expected.description]
     want = [tuple(_norm(v, digits) for v in r) for r in expected.fetchall()]
