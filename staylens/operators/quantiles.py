@@ -46,9 +46,9 @@ class Fences:
 
 def fit_fences(df: DataFrame, column: str, k: float = 1.5) -> tuple[Fences, int]:
     """Fences of one column and the number of input rows, from one aggregate."""
-    row = df.agg(F.count(F.col(column)).alias("n"), F.count(F.lit(1)).alias("rows")).first()
-    q = column_quantiles(df, [column], [0.25, 0.75])[column]
-    return Fences(column, row["n"], q[0], q[1], k), row["rows"]
+    counts: dict = {}
+    q = column_quantiles(df, [column], [0.25, 0.75], counts=counts)[column]
+    return Fences(column, counts[column], q[0], q[1], k), counts["_rows"]
 
 
 def within(c: Column, lower: float | None, upper: float | None) -> Column:
@@ -72,8 +72,8 @@ def fence_columns(column: str, q: Column, k: float) -> list[Column]:
 MAP_LIMIT = 1_000_000
 
 
-def column_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                     map_limit: int = MAP_LIMIT) -> dict[str, list[float | None]]:
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = MAP_LIMIT,
+                     counts: dict | None = None) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column over its non-null values, as numbers on the driver.
 
     A first aggregate estimates each column's distinct values.  Columns with
@@ -81,11 +81,15 @@ def column_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     with many (ids, coordinates) are ranked on the cluster: a count per
     distinct value, range-partitioned by (column, value), a running count
     inside each range plus the counts of earlier ranges; only the few values
-    that sit at the target ranks come back.
+    that sit at the target ranks come back.  ``counts``, when given, receives
+    each column's non-null count and the row count (``_rows``) from the first pass.
     """
     if not columns:
         return {}
-    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns]).first()
+    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns],
+                 *[F.count(c).alias(f"_n_{c}") for c in columns], F.count(F.lit(1)).alias("_rows")).first()
+    if counts is not None:
+        counts.update({c: est[f"_n_{c}"] for c in columns}, _rows=est["_rows"])
     small = [c for c in columns if est[c] <= map_limit]
     big = [c for c in columns if est[c] > map_limit]
     out: dict[str, list[float | None]] = {}
