@@ -261,6 +261,10 @@ def market_overview(spark: SparkSession, folder: str) -> DataFrame:
     return silver_reports.market_overview(_silver(spark, folder))
 
 
+def host_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_reports.host_attribute_history(_silver(spark, folder))
+
+
 # Statistics and profiling
 
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:

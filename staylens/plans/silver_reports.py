@@ -8,7 +8,7 @@ the same reports in DuckDB SQL over ``listing_months``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.numeric import dbl_avg, dec_avg, int_avg, round_dbl, round_dec
@@ -139,3 +139,44 @@ SELECT count(*) AS rows, count(DISTINCT host_id) AS hosts, count(*) / count(DIST
        (SELECT accommodates FROM listing_months WHERE accommodates IS NOT NULL GROUP BY accommodates
         ORDER BY count(*) DESC, accommodates LIMIT 1) AS mode_accommodates
 FROM listing_months"""
+
+
+def host_attribute_history(silver: DataFrame) -> DataFrame:
+    """Months in which a host's superhost status, response time or listing count changed from the host's
+    previous month with rows.
+
+    A host-month takes the column-wise maximum of its rows (as the host
+    dimension does, superhost if any row says so).  The aggregate keyed by
+    (host, year, month) combines map-side, so the property manager's many rows
+    never meet in one task; the lag then runs per host over at most one row
+    per month.  Only months with at least one change are returned.
+    """
+    monthly = (silver.groupBy("host_id", "ano", "mes")
+               .agg(F.coalesce(F.bool_or("host_is_superhost"), F.lit(False)).alias("host_is_superhost"),
+                    F.max("host_response_time").alias("host_response_time"),
+                    F.max("host_listings_count").alias("host_listings_count")))
+    by_host = Window.partitionBy("host_id").orderBy("ano", "mes")
+    changed = lambda c: ~F.col(c).eqNullSafe(F.lag(c).over(by_host))
+    flagged = monthly.select("*", F.lag("ano").over(by_host).isNotNull().alias("_has_previous"),
+                             changed("host_is_superhost").alias("superhost_changed"),
+                             changed("host_response_time").alias("response_time_changed"),
+                             changed("host_listings_count").alias("listings_count_changed"))
+    any_change = F.col("superhost_changed") | F.col("response_time_changed") | F.col("listings_count_changed")
+    return (flagged.where(F.col("_has_previous") & any_change)
+            .select("host_id", "ano", "mes", "host_is_superhost", "host_response_time", "host_listings_count",
+                    "superhost_changed", "response_time_changed", "listings_count_changed"))
+
+
+HOST_ATTRIBUTE_HISTORY_SQL = """
+WITH m AS (SELECT host_id, ano, mes, coalesce(bool_or(host_is_superhost), false) AS host_is_superhost,
+                  max(host_response_time) AS host_response_time, max(host_listings_count) AS host_listings_count
+           FROM listing_months GROUP BY 1, 2, 3),
+f AS (SELECT *, lag(ano) OVER w IS NOT NULL AS has_previous,
+             host_is_superhost IS DISTINCT FROM lag(host_is_superhost) OVER w AS superhost_changed,
+             host_response_time IS DISTINCT FROM lag(host_response_time) OVER w AS response_time_changed,
+             host_listings_count IS DISTINCT FROM lag(host_listings_count) OVER w AS listings_count_changed
+      FROM m WINDOW w AS (PARTITION BY host_id ORDER BY ano, mes))
+SELECT host_id, ano, mes, host_is_superhost, host_response_time, host_listings_count, superhost_changed,
+       response_time_changed, listings_count_changed
+FROM f WHERE has_previous AND (superhost_changed OR response_time_changed OR listings_count_changed)
+"""

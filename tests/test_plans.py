@@ -13,7 +13,7 @@ GOLD = [g.top_superhosts, g.superhost_comparison, g.host_concentration, g.price_
         g.zone_density, g.seasonality, g.event_uplift, g.instant_booking, g.business_travel, g.capacity_value,
         g.market_gaps, g.top_performer_profile, g.property_price_changes, g.host_portfolio_trend]
 SILVER = [s.room_median_price, s.property_type_prices, s.superhost_summary, s.capacity_prices, s.policy_summary,
-          s.monthly_summary, s.market_overview]
+          s.monthly_summary, s.market_overview, s.host_attribute_history]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 
