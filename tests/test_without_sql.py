@@ -8,7 +8,6 @@ import os
 import re
 
 import numpy as np
-import pandas as pd
 
 from staylens.plans import cleaning, statistics
 from staylens.sources.snapshots import read_snapshot_files
@@ -133,8 +132,10 @@ def test_silver_pipeline_output_is_complete_and_typed(spark, data_root):
     silver = cleaning.clean_listings_to_silver(raw)
     pdf = silver.toPandas()
     assert len(pdf) > 0 and not pdf.isna().any().any()
-    assert pdf.row_id.is_unique and list(pdf.columns)[0] == "row_id"
-    assert set(pdf.cancellation_policy) <= set(pd.Series(pdf.cancellation_policy).unique())
+    assert pdf.row_id.is_unique and sorted(pdf.row_id) == list(range(1, len(pdf) + 1))
+    stored = Tables(spark, os.path.join(data_root, "sf0.001")).listing_months
+    assert silver.dtypes == stored.dtypes
+    assert set(pdf.ano) == {2019} and set(pdf.mes) <= set(range(1, 13))
 
 
 def test_stream_kpis_are_stable_across_restarts(spark, sf_dir, tmp_path):
