@@ -31,3 +31,17 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.table(name)
+
+
+class CatalogTables(Tables):
+    """Tables of a catalog namespace (for example a published gold layer), read with ``spark.table``."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+        self._cache = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self.spark.table(f"{self.database}.{name}")
+        return self._cache[name]

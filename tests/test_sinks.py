@@ -39,3 +39,17 @@ def test_partition_replacement_touches_one_partition(spark, tmp_path):
         sinks.replace_partition(spark, "sinks_bronze.bronze", fresh, {"ano": 2019, "mes": 12}, root, run_id=attempt)
         got = sorted((r.id, r.mes) for r in spark.table("sinks_bronze.bronze").collect())
         assert got == [(1, 11), (9, 12)]
+
+
+def test_reports_run_on_a_published_gold_layer(spark, tmp_path, data_root):
+    import os
+
+    from staylens.plans import gold_model, gold_reports
+    from staylens.sources.tables import CatalogTables, Tables
+    silver = Tables(spark, os.path.join(data_root, "sf0.001")).listing_months
+    build = gold_model.build_gold_star(spark, silver, "published_gold", str(tmp_path / "gold"))
+    counts = {r.table_name: r.row_count for r in build.row_counts.collect()}
+    assert counts["fact_ocorrencias"] == silver.count() and counts["dim_reviews"] == counts["dim_properties"]
+    layer = CatalogTables(spark, "published_gold")
+    assert gold_reports.seasonality(layer).count() > 0
+    assert build.reuse.first().passed
