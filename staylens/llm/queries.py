@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.llm import quality_rules
+from staylens.llm import exact_dedup, license_scan, quality_rules, source_mixing
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +15,29 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: simple counts, histogram distances from its language, and whether it is kept."""
     return quality_rules.quality_report(_documents(spark, folder))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the document with the same text that stays (the one with the largest id) and the group's size."""
+    return exact_dedup.exact_copies(_documents(spark, folder), keep_last=True)
+
+
+def license_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: license phrases, where they stand, and the licenses that they name."""
+    return license_scan.scan_licenses(_documents(spark, folder))
+
+
+#: Target weights among siblings for a mixed corpus: English half of each domain, the other languages a sixth each.
+LANGUAGE_WEIGHTS = {"en": 3.0, "de": 1.0, "es": 1.0, "fr": 1.0}
+
+
+def mixing_path() -> dict[str, Column]:
+    """The tree of a mixed corpus: short or long form, language, source."""
+    form = F.when(F.col("n_chars") < 2000, "short").otherwise("long")
+    return {"domain": form, "language": F.col("lang"), "origin": F.col("source")}
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a mix with half of the corpus's tokens, at most two epochs, and how often each is used."""
+    taken = source_mixing.mix(_documents(spark, folder), mixing_path(), LANGUAGE_WEIGHTS, share=0.5, epochs=2)
+    return taken.select("_row.doc_id", "domain", "language", "origin", "tokens", "budget", "copies")
