@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import exact_dedup, license_scan, quality_rules, source_mixing
+from staylens.llm import exact_dedup, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +44,19 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mix with half of the corpus's tokens, at most two epochs, and how often each is used."""
     taken = source_mixing.mix(_documents(spark, folder), mixing_path(), LANGUAGE_WEIGHTS, share=0.5, epochs=2)
     return taken.select("_row.doc_id", "domain", "language", "origin", "tokens", "budget", "copies")
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all texts as token files with random access, and report what the files hold per document."""
+    path = scratch_path(spark, "tokens")
+    token_codes.write_tokens(_documents(spark, folder), path, _tokenizer("byte_bpe_50k.json"), end=2)
+    return token_codes.read_tokens(spark, path)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all texts into training sequences of 2,048 tokens."""
+    return sequence_packing.pack_documents(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end=0, capacity=2048)
