@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import exact_dedup, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm import exact_dedup, language_id, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
 from staylens.session import scratch_path
 
 
@@ -60,3 +60,14 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all texts into training sequences of 2,048 tokens."""
     return sequence_packing.pack_documents(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end=0, capacity=2048)
+
+
+def _fold(n: int) -> Column:
+    """A document's fold of ``n``, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    found = language_id.identify(_documents(spark, folder), training=_fold(4) != 2)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
