@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import exact_dedup, language_id, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm import class_model, exact_dedup, language_id, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
 from staylens.session import scratch_path
 
 
@@ -71,3 +71,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds."""
     found = language_id.identify(_documents(spark, folder), training=_fold(4) != 2)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by word counts and by word classes, learned from four of five folds."""
+    found = class_model.score(_documents(spark, folder), training=_fold(5) != 1)
+    return found.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
