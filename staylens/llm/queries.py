@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import class_model, exact_dedup, language_id, license_scan, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm import class_model, exact_dedup, language_id, license_scan, near_dedup, quality_rules, sequence_packing, source_mixing, token_codes
 from staylens.session import scratch_path
 
 
@@ -77,3 +77,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by word counts and by word classes, learned from four of five folds."""
     found = class_model.score(_documents(spark, folder), training=_fold(5) != 1)
     return found.select("doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near duplicates (five-word shingles, similarity 0.8 or more)."""
+    return near_dedup.near_duplicates(_documents(spark, folder))
