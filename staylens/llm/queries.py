@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import class_model, exact_dedup, language_id, license_scan, near_dedup, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm import class_model, exact_dedup, language_id, license_scan, near_dedup, personal_data, quality_rules, sequence_packing, source_mixing, token_codes
 from staylens.session import scratch_path
 
 
@@ -59,7 +59,11 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all texts into training sequences of 2,048 tokens."""
-    return sequence_packing.pack_documents(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), end=0, capacity=2048)
+    return pack_tokens(_documents(spark, folder))
+
+
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    return sequence_packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), end=0, capacity=2048)
 
 
 def _fold(n: int) -> Column:
@@ -82,3 +86,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its group of near duplicates (five-word shingles, similarity 0.8 or more)."""
     return near_dedup.near_duplicates(_documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: personal data by kind, and the spans as text, ``kind:start:end`` joined by commas."""
+    found = personal_data.find_personal_data(_documents(spark, folder))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
