@@ -155,7 +155,8 @@ def judge(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame
                | ((n >= limits.min_words_for_histogram) & (F.col("word_distance") > limits.max_word_distance)))
     quality = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                        (~failed & ~strange).alias("kept"), "character_distance", "word_distance")
-    return rows.select("_row", quality.alias("quality"))
+    # a generator between them keeps Spark from computing all of this again for a filter on the verdict
+    return rows.select("_row", F.explode(F.array(quality)).alias("quality"))
 
 
 def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
