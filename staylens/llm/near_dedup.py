@@ -30,7 +30,8 @@ from staylens.session import materialize
 WORDS = 5
 BANDS, DRAWS = 16, 4
 #: A shingle's document frequency counts from this share on; below it all shingles have the same, highest weight.
-COMMON_SHARE = 0.005
+#: It is high, so that a large group of near copies doesn't lose the weight of what its texts share.
+COMMON_SHARE = 0.2
 ROWS = 1000
 HASH_BITS = 44
 _MASK = np.uint64((1 << HASH_BITS) - 1)
