@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from staylens.schemas import MONEY_TYPE
 
 
+def _number(c: Column) -> Column:
+    """Text as a double.  A plain cast also reads '3d', '90f' and 'inf', so the last character must not be a letter."""
+    return F.when(F.substring(c, -1, 1) <= "9", c.try_cast("double"))
+
+
 def parse_percent(c: Column) -> Column:
     """'95%' -> 95.0 (a percentage, not a fraction)."""
-    return F.translate(c, "%", "").try_cast("double")
+    return _number(F.translate(c, "%", ""))
 
 
 def parse_money(c: Column, dtype: str = MONEY_TYPE) -> Column:
@@ -32,12 +37,12 @@ def parse_flag(c: Column, unknown: bool | None = None) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    return c.try_cast("double")
+    return _number(c)
 
 
 def parse_int(c: Column) -> Column:
     """'3' and '3.0' -> 3; text with a fractional part or out of range -> null."""
-    d = c.try_cast("double")
+    d = _number(c)
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 

@@ -185,7 +185,8 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_month_partition(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     root = scratch_path(spark, "bronze-refresh")
-    ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), "staylens_bronze", root, csv_export=False)
+    if not spark.catalog.tableExists("staylens_bronze.bronze"):  # else earlier refreshes of other months would be lost
+        ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), "staylens_bronze", root, csv_export=False)
     refreshed = ingest.apply_month_refresh(spark, raw, "staylens_bronze.bronze", root)
     return refreshed.select(*ingest.refresh_month_partition(raw).columns)
 

@@ -1,15 +1,15 @@
 """Relabelling of rare categories.
 
-The counts per value are one small aggregate; joining them back (broadcast by
-adaptive execution when the table of counts is small, which it is for
-categorical columns) keeps the relabelling a single distributed plan.
+A value with at least a given share of the rows has at most 1 / share others beside it, so the values to keep are a
+short list, and the rows are relabelled where they are read, without a join.
 """
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,11 +20,9 @@ def fold_rare(df: DataFrame, column: str, min_share: float, label: str) -> DataF
     is compared exactly (as a decimal), so 0.02 x 18,550 rows is 371, not
     371.00000000000006.
     """
-    share = F.lit(Decimal(str(min_share))).cast("decimal(20,10)")
-    counts = (df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-                .withColumn("_total", F.sum("_n").over(Window.partitionBy()))
-                .where(F.col("_value").isNotNull())
-                .select("_value", (F.col("_n") < share * F.col("_total")).alias("_rare")))
-    joined = df.join(counts, df[column].eqNullSafe(counts["_value"]), "left")
-    relabelled = F.when(F.col("_rare"), F.lit(label)).otherwise(df[column])
-    return joined.withColumn(column, relabelled).drop("_value", "_rare")
+    if min_share <= 0:
+        return df
+    limit = math.ceil(Decimal(str(min_share)) * df.count())
+    frequent = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= limit)
+    kept = [r[0] for r in frequent.select(column).collect()]
+    return df.withColumn(column, F.when(F.col(column).isin(kept) | F.col(column).isNull(), F.col(column)).otherwise(F.lit(label)))

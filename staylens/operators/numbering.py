@@ -1,54 +1,34 @@
-"""Dense surrogate keys 1..n in a given order, without funnelling big tables through one task.
-
-``row_number()`` over a window with no partition moves every row into one
-partition.  That is the right plan for small inputs, so it is used below a
-size limit.  Above it the rows are range-partitioned on the order columns
-(Spark samples the keys to balance the ranges), sorted inside each range and
-given their position in the range; writing them once to the checkpoint folder
-pins those positions, and the count of each earlier range is added as an
+"""Dense surrogate keys 1..n in a given order, without funnelling a table through one task.
+
+``row_number()`` over a window with no partition moves every row into one partition.  Instead, the rows are
+range-partitioned on the order columns (Spark samples the keys to balance the ranges) and sorted inside each range.
+Writing them once to the checkpoint folder pins their positions, and the size of all earlier ranges is added as an
 offset.  Only one number per range reaches the driver.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.session import checkpoint_root, materialize
+from staylens.session import materialize
 
-SINGLE_TASK_LIMIT = 2_000_000
-ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 20_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
-def dense_number(df: DataFrame, order_cols: list[str], name: str,
-                 single_task_limit: int = SINGLE_TASK_LIMIT, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def dense_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     """Add ``name`` = 1, 2, 3, ... following ``order_cols`` ascending.
 
     The order must be total (unique keys) for the numbers to be repeatable.
     """
-    total = df.count()
-    if total <= single_task_limit:
-        window = Window.orderBy(*[F.col(c).asc() for c in order_cols])
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-
-    checkpoint_root(df.sparkSession)
-    ranges = max(2, min(MAX_RANGES, math.ceil(total / rows_per_range)))
-    placed = (df.repartitionByRange(ranges, *order_cols)
-                .sortWithinPartitions(*order_cols)
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    placed = materialize(placed, "numbering")
-    range_id = F.shiftright(F.col("_pos"), _LOCAL_BITS)
+    placed = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    placed = materialize(placed.withColumn("_pos", F.monotonically_increasing_id()), "numbering")
+    placed = placed.withColumn("_range", F.shiftright("_pos", _LOCAL_BITS))
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).orderBy("_range").collect()
+    before = accumulate((r["n"] for r in sizes), initial=0)
+    offsets = df.sparkSession.createDataFrame([(r["_range"], b) for r, b in zip(sizes, before)], "_range long, _before long")
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = (placed.groupBy(range_id.alias("r")).agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy("r").collect())
-    offsets, running = {}, 0
-    for row in sizes:
-        offsets[row["r"]] = running
-        running += row["n"]
-    offset_map = F.create_map(*[x for r, o in offsets.items() for x in (F.lit(r), F.lit(o))])
-    return (placed.withColumn(name, (F.element_at(offset_map, range_id) + local + 1).cast("long"))
-                  .drop("_pos"))
+    return (placed.join(F.broadcast(offsets), "_range")  # one row for each range, so as many as shuffle partitions
+            .select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_before") + local + 1).alias(name)))

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.session import materialize
+
 
 def quantiles(c: Column, probs: list[float], weight: Column | None = None) -> Column:
     """Array of exact interpolated quantiles of ``c`` (as double), optionally weighted by a row count."""
@@ -67,69 +69,37 @@ def fence_columns(column: str, q: Column, k: float) -> list[Column]:
             (q3 + F.lit(k) * iqr).alias("upper")]
 
 
-# Above this many distinct values (estimated) a column's quantiles are ranked across the cluster instead of
-# inside one ``percentile`` buffer.
-MAP_LIMIT = 1_000_000
-
-
-def column_quantiles(df: DataFrame, columns: list[str], probs: list[float], map_limit: int = MAP_LIMIT,
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                      counts: dict | None = None) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column over its non-null values, as numbers on the driver.
 
-    A first aggregate estimates each column's distinct values.  Columns with
-    few (prices, counts, scores) use one ``percentile`` aggregate.  Columns
-    with many (ids, coordinates) are ranked on the cluster: a count per
-    distinct value, range-partitioned by (column, value), a running count
-    inside each range plus the counts of earlier ranges; only the few values
-    that sit at the target ranks come back.  ``counts``, when given, receives
-    each column's non-null count and the row count (``_rows``) from the first pass.
+    Distinct values are counted and ranked on the cluster: range-partitioned
+    by (column, value), with a running count inside each range plus the counts
+    of earlier ranges; only the few values that sit at the target ranks come
+    back.  ``counts``, when given, receives each column's non-null count and
+    the row count (``_rows``).
     """
     if not columns:
         return {}
-    est = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in columns],
-                 *[F.count(c).alias(f"_n_{c}") for c in columns], F.count(F.lit(1)).alias("_rows")).first()
     if counts is not None:
-        counts.update({c: est[f"_n_{c}"] for c in columns}, _rows=est["_rows"])
-    small = [c for c in columns if est[c] <= map_limit]
-    big = [c for c in columns if est[c] > map_limit]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        row = df.agg(*[quantiles(F.col(c), probs).alias(c) for c in small]).first()
-        out.update({c: list(row[c]) if row[c] is not None else [None] * len(probs) for c in small})
-    if big:
-        out.update(ranked_quantiles(df, big, probs))
-    return out
-
-
-def ranked_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                     rows_per_range: int = 4_000_000) -> dict[str, list[float | None]]:
-    """Exact quantiles by distributed ranking of distinct values (see ``column_quantiles``)."""
-    from pyspark.sql import Window
-
-    from staylens.session import materialize
-
+        row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_n_{c}") for c in columns]).first()
+        counts.update({c: row[f"_n_{c}"] for c in columns}, _rows=row["_rows"])
     values = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
               .unpivot([], columns, "c", "v").where(F.col("v").isNotNull()))
-    counts = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
-    sizes = {r["c"]: (r["n"], r["d"]) for r in counts.groupBy("c").agg(
-        F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
-    distinct = sum(d for _, d in sizes.values())
-    ranges = max(1, min(20_000, -(-distinct // rows_per_range)))
-    placed = materialize(counts.repartitionByRange(ranges, "c", "v").withColumn("r", F.spark_partition_id()),
-                         "ranked-values")
+    placed = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("w")).repartitionByRange("c", "v")
+    placed = materialize(placed.withColumn("r", F.spark_partition_id()), "ranked-values")
     totals = placed.groupBy("r", "c").agg(F.sum("w").alias("t")).orderBy("c", "r").collect()
-    offsets, running = {}, {}
+    offsets, sizes = [], {}
     for row in totals:
-        offsets[f"{row['r']}|{row['c']}"] = running.get(row["c"], 0)
-        running[row["c"]] = running.get(row["c"], 0) + row["t"]
-    offset_map = F.create_map(*[x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))])
-    before = (F.element_at(offset_map, F.concat_ws("|", F.col("r").cast("string"), F.col("c")))
-              + F.coalesce(F.sum("w").over(Window.partitionBy("r", "c").orderBy("v")
-                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = placed.withColumn("before", before)
+        offsets.append((row["r"], row["c"], sizes.get(row["c"], 0)))
+        sizes[row["c"]] = sizes.get(row["c"], 0) + row["t"]
+    earlier = F.broadcast(df.sparkSession.createDataFrame(offsets, "r int, c string, earlier long"))  # a row per range and column
+    inside = F.sum("w").over(Window.partitionBy("r", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = placed.withColumn("inside", F.coalesce(inside, F.lit(0))).join(earlier, ["r", "c"])
+    ranked = ranked.withColumn("before", F.col("earlier") + F.col("inside"))
     wanted: dict[str, list[int]] = {}
     for c in columns:
-        n = sizes.get(c, (0, 0))[0]
+        n = sizes.get(c, 0)
         wanted[c] = sorted({k for p in probs for k in (int(p * (n - 1)), min(int(p * (n - 1)) + 1, n - 1))}) if n else []
     hit = F.lit(False)
     for c, ks in wanted.items():
@@ -138,7 +108,7 @@ def ranked_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     found = ranked.where(hit).select("c", "v", "before", "w").collect()
     out = {}
     for c in columns:
-        n = sizes.get(c, (0, 0))[0]
+        n = sizes.get(c, 0)
         if not n:
             out[c] = [None] * len(probs)
             continue

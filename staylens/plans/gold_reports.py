@@ -460,7 +460,8 @@ MONTH_NAMES = ["January", "February (Carnival)", "March", "April", "May", "June"
 
 
 def month_name(mes: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), mes)
+    """The month's name; null outside 1 to 12."""
+    return F.get(F.array(*[F.lit(m) for m in MONTH_NAMES]), mes - 1)
 
 
 def seasonality(t, year: int = 2019) -> DataFrame:

@@ -280,7 +280,10 @@ FROM listing_months"""
 
 
 def raw_price_money(raw: DataFrame) -> Column:
-    """Raw price text as a number: '$' and ',' removed; missing markers and unparseable text give null."""
+    """Raw price text as a number: '$' and ',' removed; missing markers and unparseable text give null.
+    A price column that is numeric already is only cast."""
+    if dict(raw.dtypes)["price"] != "string":
+        return F.col("price").cast("decimal(38,10)")
     text = F.when(~F.col("price").isin(*MISSING_MARKERS), F.col("price"))
     return parse_money(text, "decimal(38,10)")
 

@@ -285,8 +285,9 @@ MODEL_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds", "guests_inclu
 def price_model_fit(silver: DataFrame, features: list[str] = MODEL_FEATURES, label: str = "price") -> DataFrame:
     """Ordinary least squares of price on listing features with an intercept, and its R².
 
-    The cross-product matrix X'X and X'y are sums, so one aggregate over the
-    data yields them; the (features+1)-square system is solved on the driver,
+    A first pass centres and scales the features, so that one huge value
+    doesn't hide the others.  The cross-product matrix X'X and X'y are sums,
+    so one aggregate over the data yields them; the (features+1)-square system is solved on the driver,
     and a second aggregate gives the residual and total sums of squares.  No
     rows are returned when the features are collinear.
     """
@@ -298,6 +299,10 @@ def price_model_fit(silver: DataFrame, features: list[str] = MODEL_FEATURES, lab
         present = present & F.col(c).isNotNull()
     data = silver.where(present)
     k = len(cols)
+    moments = data.agg(*[f(c).alias(f"{n}{i}") for i, c in enumerate(cols) for n, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    means = np.array([0.0] + [moments[f"mean{i}"] or 0.0 for i in range(1, k)])
+    scales = np.array([1.0] + [moments[f"sd{i}"] or 1.0 for i in range(1, k)])
+    cols = [(c - F.lit(float(m))) / F.lit(float(s)) for c, m, s in zip(cols, means, scales)]
     aggs = [F.sum(cols[i] * cols[j]).alias(f"x{i}_{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.sum(cols[i] * y).alias(f"y{i}") for i in range(k)] + [F.count(F.lit(1)).alias("n"),
                                                                        F.avg(y).alias("ybar")]
@@ -316,5 +321,7 @@ def price_model_fit(silver: DataFrame, features: list[str] = MODEL_FEATURES, lab
     fitted = sum(cols[i] * F.lit(float(beta[i])) for i in range(k))
     ss = data.agg(F.sum(F.pow(y - fitted, 2)).alias("sse"), F.sum(F.pow(y - F.lit(s["ybar"]), 2)).alias("sst")).first()
     r2 = None if not ss["sst"] else 1.0 - ss["sse"] / ss["sst"]
+    beta = beta / scales
+    beta[0] -= (beta[1:] * means[1:]).sum()
     rows = [("intercept", float(beta[0]))] + [(c, float(b)) for c, b in zip(features, beta[1:])] + [("r2", r2)]
     return spark.createDataFrame(rows, "term string, coefficient double")

@@ -9,9 +9,10 @@ deliveries count in their file's month, so no watermark is set.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from staylens.functions.numeric import dec_mean, round_dec
 from staylens.plans.ingest import _month_sql, _rule_sql
@@ -20,12 +21,14 @@ from staylens.sources.snapshots import with_period
 
 def read_stream(spark: SparkSession, folder: str, table: str = "listing_snapshots",
                 files_per_batch: int | None = None) -> DataFrame:
-    """The table's Parquet files in ``folder`` as a stream (schema taken from the files as they are now)."""
+    """The table's Parquet files in ``folder`` as a stream (schema taken from the files as they are now).
+
+    The table may be one file or a folder of part files, and later deliveries may follow as ``<table>.parquet*``."""
     schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}.parquet*")
 
 
 def stream_snapshot_ingest(spark: SparkSession, folder: str, bronze_path: str, checkpoint: str, year: int = 2019,
@@ -53,19 +56,17 @@ STREAM_SNAPSHOT_INGEST_SQL = (f"SELECT *, 2019 AS ano, {_month_sql()} AS mes FRO
 
 def _publish_epoch(name: str, out: str):
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        path = f"{out}/{name}/epoch={epoch_id:012d}"
-        try:
-            batch.write.mode("errorifexists").parquet(path)
-        except AnalysisException as err:
-            if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
-                raise
+        # a batch that is run again after a stop has to be read in full, so each attempt writes a folder of its own
+        batch.write.parquet(f"{out}/{name}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex}")
     return publish
 
 
 def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
     published = spark.read.parquet(path)
-    last = published.agg(F.max("epoch")).first()[0]
-    return published.where(F.col("epoch") == last).drop("epoch")
+    last = published.agg(F.max(F.struct("epoch", F.col("attempt").cast("string"))).alias("last")).first()["last"]
+    if last is None:
+        return published.drop("epoch", "attempt")
+    return published.where((F.col("epoch") == last[0]) & (F.col("attempt").cast("string") == last[1])).drop("epoch", "attempt")
 
 
 def stream_monthly_kpis(spark: SparkSession, folder: str, out: str, checkpoint: str, year: int = 2019,
@@ -75,8 +76,8 @@ def stream_monthly_kpis(spark: SparkSession, folder: str, out: str, checkpoint:
     Two stateful queries share the source: per-month totals (count, priced
     count, exact price sum) and per-month distinct listings (deduplicated
     (month, id) pairs, then counted).  After each batch each query publishes
-    its complete, small result into an epoch folder of its own; a replayed
-    epoch finds its folder written and leaves it.  The result joins the
+    its complete, small result into a folder of its own; a replayed epoch
+    adds another with the same rows.  The result joins the
     latest published epoch of both.
     """
     rows = with_period(read_stream(spark, folder, table), year)

@@ -109,7 +109,7 @@ def test_coordinates_round_half_away_from_zero(spark):
 def test_distributed_numbering_equals_global_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("a"), (F.col("id") % 3).alias("b"))
     df = df.dropDuplicates(["a", "b"])
-    spread = dense_number(df, ["b", "a"], "k", single_task_limit=10, rows_per_range=600)
+    spread = dense_number(df, ["b", "a"], "k")
     exact = df.withColumn("k2", F.row_number().over(Window.orderBy("b", "a")))
     joined = spread.join(exact, ["a", "b"])
     assert joined.where(F.col("k") != F.col("k2")).count() == 0 and joined.count() == df.count()
@@ -209,18 +209,18 @@ def test_month_refresh_keeps_latest_delivery(spark):
 
 
 def test_ranked_quantiles_equal_percentile(spark):
-    from staylens.operators.quantiles import column_quantiles, quantiles, ranked_quantiles
+    from staylens.operators.quantiles import column_quantiles, quantiles
     df = spark.range(0, 20000).select((F.col("id") * 7 % 1013).alias("a"), (F.col("id") * 1.5).alias("b"),
                                       F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id") % 17).alias("c"))
     probs = [0.0, 0.25, 0.5, 0.75, 0.95, 1.0]
     exact = df.agg(*[quantiles(F.col(c), probs).alias(c) for c in "abc"]).first()
-    ranked = ranked_quantiles(df, ["a", "b", "c"], probs, rows_per_range=500)
-    forced = column_quantiles(df, ["a", "b", "c"], probs, map_limit=10)
+    ranked = column_quantiles(df.repartition(5), ["a", "b", "c"], probs)
+    forced = column_quantiles(df, ["a", "b", "c"], probs)
     for c in "abc":
         assert all(abs(x - y) < 1e-9 for x, y in zip(exact[c], ranked[c]))
         assert all(abs(x - y) < 1e-9 for x, y in zip(exact[c], forced[c]))
     empty = df.where("a < 0")
-    assert ranked_quantiles(empty, ["a"], probs) == {"a": [None] * len(probs)}
+    assert column_quantiles(empty, ["a"], probs) == {"a": [None] * len(probs)}
 
 
 def test_key_checks_and_key_changes(spark):
@@ -235,3 +235,28 @@ def test_key_checks_and_key_changes(spark):
     moved = sorted(((r.id, r.parent) for r in propagate_key_changes(child, "parent", changes).collect()),
                    key=lambda x: (x[0], x[1] is not None, x[1] or 0))
     assert moved == [(1, 20), (2, 20), (3, None), (4, None), (4, 99)]
+
+
+def test_numbers_with_letters_are_not_numbers(spark):
+    from staylens.functions.parsing import parse_double, parse_int, parse_percent
+    rows = spark.createDataFrame([("3d",), ("90f",), ("95f%",), ("inf",), ("3.0",), ("95%",)], "t string")
+    got = rows.select(parse_double(F.col("t")), parse_int(F.col("t")), parse_percent(F.col("t"))).collect()
+    assert [tuple(r) for r in got] == [(None,) * 3] * 4 + [(3.0, 3, 3.0), (None, None, 95.0)]
+
+
+def test_price_model_with_one_huge_value(spark):
+    rows = spark.createDataFrame([(float(i % 7), float(i % 11) if i else 1e8, 2.0 * (i % 7) + 5) for i in range(300)], "a double, b double, price double")
+    fit = {r.term: r.coefficient for r in statistics.price_model_fit(rows, ["a", "b"]).collect()}
+    assert abs(fit["a"] - 2) < 1e-6 and abs(fit["intercept"] - 5) < 1e-5
+
+
+def test_stream_reads_part_files_and_later_deliveries(spark, tmp_path):
+    from staylens.streaming.listings import stream_monthly_kpis, stream_snapshot_ingest
+    rows = spark.createDataFrame([(i, "jan2019.csv", "$10.00") for i in range(20)], "id long, file_name string, price string")
+    rows.repartition(3).write.parquet(f"{tmp_path}/listing_snapshots.parquet")
+    run = [spark, str(tmp_path), f"{tmp_path}/bronze", f"{tmp_path}/progress"]
+    assert stream_snapshot_ingest(*run).count() == 20
+    rows.write.mode("append").parquet(f"{tmp_path}/listing_snapshots.parquet")
+    assert stream_snapshot_ingest(*run).count() == 40
+    kpis = stream_monthly_kpis(spark, str(tmp_path), f"{tmp_path}/kpis", f"{tmp_path}/kpi-progress").collect()
+    assert [(r["rows"], r.listings, r.mean_price) for r in kpis] == [(40, 20, 10.0)]
