@@ -4,7 +4,8 @@ A text's five-word shingles weigh how often they occur in it, times their invers
 weighted sampling draws 64 shingles from each text so that two texts draw the same one with the probability of their
 weighted Jaccard similarity.  Texts that agree on four draws in a row of a band meet in a bucket.  There they are
 compared with the bucket's leaders only, and links are verified by the exact similarity.  More leaders follow where a
-bucket still holds texts of several groups, until every pair that could join two groups has been looked at.
+bucket still holds texts of several groups.  Buckets of up to 24 texts are compared in full; in larger ones, a text
+joins a group through one of the 24 leaders of any of its 16 buckets.
 
 Copies of a text count as one from the start, so they cost no comparisons.
 
@@ -172,8 +173,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return rows.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
-#: Leaders per bucket in each round; in the last round every text that is still in a mixed bucket leads.
-LEADERS = (1, 16, None)
+#: Leaders per bucket in each round.  In a bucket with no more texts than that, all of them lead, so all are compared.
+LEADERS = (1, 8, 24)
 
 
 def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> DataFrame:
@@ -183,6 +184,9 @@ def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> Da
     members = distinct.where("drawn is not null").select("key", band.alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(members.join(sizes, "bucket"), "bucket-members")
+    # a text with few changes meets the most others, and others are most alike to it, so it leads
+    company = members.groupBy("key").agg(F.sum("size").alias("company"))
+    members = materialize(members.join(company, "key"), "bucket-members")
 
     # the shingles of the texts that share a bucket with another one
     wanted = members.select("key").distinct().join(distinct, "key").select(F.col("key").alias("_key"), "first_id")
@@ -203,15 +207,15 @@ def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> Da
     links, labels = None, None
     for leaders in LEADERS:
         rows = members.withColumn("label", F.col("key")) if labels is None else members.join(
-            labels, F.col("key") == F.col("node"), "left").select("key", "bucket", "size", F.coalesce("label", "key").alias("label"))
+            labels, F.col("key") == F.col("node"), "left").select("key", "bucket", "size", "company", F.coalesce("label", "key").alias("label"))
         mixed = rows.groupBy("bucket").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a != _b").select("bucket")
         rows = materialize(rows.join(mixed, "bucket"), "mixed-buckets")
         if rows.isEmpty():
             break
-        part = F.xxhash64("key") if leaders is None else F.pmod(F.xxhash64("key"), F.lit(leaders))
+        part = F.when(F.col("size") <= leaders, F.xxhash64("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(leaders)))
         first = materialize(rows.groupBy("bucket", part.alias("_part")).agg(
-            F.min(F.struct("key", "label")).alias("leader"), F.first("size").alias("size")).drop("_part"), "leaders")
-        pairs = join_groups(rows.drop("size"), first, "bucket", "size").where("label != leader.label")
+            F.max(F.struct("company", "key", "label")).alias("leader"), F.first("size").alias("size")).drop("_part"), "leaders")
+        pairs = join_groups(rows.drop("size", "company"), first, "bucket", "size").where("label != leader.label")
         pairs = pairs.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
         verified = materialize(_verified(pairs, distinct, weights, threshold), "links")
         links = verified if links is None else links.union(verified)
