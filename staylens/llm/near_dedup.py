@@ -4,8 +4,8 @@ A text's five-word shingles weigh how often they occur in it, times their invers
 weighted sampling draws 64 shingles from each text so that two texts draw the same one with the probability of their
 weighted Jaccard similarity.  Texts that agree on four draws in a row of a band meet in a bucket.  There they are
 compared with the bucket's leaders only, and links are verified by the exact similarity.  More leaders follow where a
-bucket still holds texts of several groups.  Buckets of up to 24 texts are compared in full; in larger ones, a text
-joins a group through one of the 24 leaders of any of its 16 buckets.
+bucket still holds texts of several groups.  Texts of large buckets that are still apart after that meet a second time,
+by the rarest shingles that they share; no link of 0.8 or more between them can escape that.
 
 Copies of a text count as one from the start, so they cost no comparisons.
 
@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.class_model import split_words
@@ -174,7 +174,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 #: Leaders per bucket in each round.  In a bucket with no more texts than that, all of them lead, so all are compared.
-LEADERS = (1, 8, 24)
+LEADERS = (1, 8)
 
 
 def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> DataFrame:
@@ -205,24 +205,63 @@ def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> Da
     weights = materialize(weights.dropDuplicates(["key"]), "shingles")
 
     links, labels = None, None
-    for leaders in LEADERS:
+    for leaders in (*LEADERS, None):
         rows = members.withColumn("label", F.col("key")) if labels is None else members.join(
             labels, F.col("key") == F.col("node"), "left").select("key", "bucket", "size", "company", F.coalesce("label", "key").alias("label"))
         mixed = rows.groupBy("bucket").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a != _b").select("bucket")
         rows = materialize(rows.join(mixed, "bucket"), "mixed-buckets")
+        if leaders is None:
+            rows = rows.where(F.col("size") > LEADERS[-1])
         if rows.isEmpty():
             break
-        part = F.when(F.col("size") <= leaders, F.xxhash64("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(leaders)))
-        first = materialize(rows.groupBy("bucket", part.alias("_part")).agg(
-            F.max(F.struct("company", "key", "label")).alias("leader"), F.first("size").alias("size")).drop("_part"), "leaders")
-        pairs = join_groups(rows.drop("size", "company"), first, "bucket", "size").where("label != leader.label")
-        pairs = pairs.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+        pairs = _led_pairs(rows, leaders) if leaders else _close_pairs(rows.groupBy("key").agg(F.first("label").alias("label")), weights, threshold)
         verified = materialize(_verified(pairs, distinct, weights, threshold), "links")
         links = verified if links is None else links.union(verified)
-        labels = connect(links)
+        if leaders or not verified.isEmpty():
+            labels = connect(links)
     return labels if labels is not None else distinct.select(F.col("key").alias("node"), F.col("key").alias("label")).limit(0)
 
 
+def _led_pairs(rows: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of each text and the leaders of its buckets that have another label."""
+    part = F.when(F.col("size") <= leaders, F.xxhash64("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(leaders)))
+    first = materialize(rows.groupBy("bucket", part.alias("_part")).agg(
+        F.max(F.struct("company", "key", "label")).alias("leader"), F.first("size").alias("size")).drop("_part"), "leaders")
+    pairs = join_groups(rows.drop("size", "company"), first, "bucket", "size").where("label != leader.label")
+    return pairs.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+
+
+def _close_pairs(texts: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
+    """Every pair of ``texts`` with different labels that can be similar, and few others.
+
+    Shingles are put in order, the rarest first.  From the first shingle that two similar texts share, each of them
+    must still hold the weight that the threshold asks them to share, so they meet at a shingle near their start.  What
+    only one label has can't be shared by such a pair and isn't counted."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, label, hashes, held in zip(*(batch[c] for c in ("key", "label", "shingles", "weights"))):
+                hashes, held = np.frombuffer(hashes.as_buffer(), np.int64), np.frombuffer(held.as_buffer(), np.float32).astype(float)
+                yield pa.record_batch({"key": pa.repeat(key, len(held)), "label": pa.repeat(label, len(held)),
+                                       "total": np.full(len(held), held.sum()), "shingle": hashes, "weight": held})
+
+    rows = weights.join(texts, "key").select("key", "label", "shingles", "weights")
+    rows = materialize(rows.mapInArrow(spread, "key binary, label binary, total double, shingle long, weight double"), "shingle-rows")
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("label").alias("_a"), F.max("label").alias("_b"))
+    counts = materialize(counts.where("_a != _b").select("shingle", "n"), "shared-shingles")
+    order = Window.partitionBy("key").orderBy(F.desc("n"), F.desc("shingle"))
+    rows = join_groups(rows, counts, "shingle", "n").withColumn("left", F.sum("weight").over(order) * (1 + 1e-6))
+    rows = materialize(rows.where(F.col("left") >= threshold * F.col("total")).select("shingle", "key", "label", "total", "left"), "first-shingles")
+
+    # two texts with different labels can't both have a shingle's main label, so one side goes without it
+    main = rows.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    others = rows.join(main, "shingle").where("label != main").drop("main")
+    a, b = others.alias("a"), rows.alias("b")
+    needed = threshold / (1 + threshold) * (F.col("a.total") + F.col("b.total"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & (F.least("a.left", "b.left") >= needed))
+    return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, distinct: DataFrame, weights: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose similarity is at least ``threshold``.
 
