@@ -268,6 +268,10 @@ def host_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
 
 # Statistics and profiling
 
+def normalized_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.normalized_price_histogram(_silver(spark, folder))
+
+
 def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.price_histogram(_silver(spark, folder))
 

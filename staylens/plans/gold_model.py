@@ -179,33 +179,30 @@ class GoldBuild:
 
 def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root: str,
                     run_id: str | None = None, verify: bool = True) -> GoldBuild:
-    """Rebuild the gold layer: drop and recreate ``database``, write hosts, locations, properties, reviews and
-    facts in that order (each written table feeds the next), then verify the keys and count the rows.
+    """Rebuild the gold layer: write hosts, locations, properties, reviews and facts in that order (each written
+    table feeds the next), verify the keys, then recreate ``database`` with the new tables and count the rows.
 
-    Tables go to ``root/<run_id>/<table>`` and are registered in ``database``;
-    the fact table is partitioned by year and month.  Raises if a key check
-    fails.
+    Tables go to ``root/<run_id>/<table>``; the fact table is partitioned by
+    year and month.  Raises if a key check fails, and ``database`` then stays
+    as it was.
     """
     from staylens.plans.validation import gold_integrity_report, gold_row_counts, property_reuse_ratio
     from staylens.sources.tables import Tables
 
     run_id = run_id or sinks.new_run_id()
-    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE {database}")
     base = f"{root}/{run_id}"
     paths: dict[str, str] = {}
 
-    def publish(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         paths[name] = sinks.write_parquet(df, f"{base}/{name}", partition_by)
-        sinks.register_table(spark, database, name, paths[name], bool(partition_by))
-        return spark.table(f"{database}.{name}")
+        return spark.read.parquet(paths[name])
 
-    hosts = publish("dim_hosts", host_dimension(silver))
-    locations = publish("dim_locations", location_dimension(silver))
+    hosts = write("dim_hosts", host_dimension(silver))
+    locations = write("dim_locations", location_dimension(silver))
     pmap = materialize(property_map(silver, hosts, locations, latest_snapshots(silver)), "property-map")
-    publish("dim_properties", property_dimension(silver, pmap))
-    publish("dim_reviews", review_dimension(silver, pmap))
-    publish("fact_ocorrencias", fact_snapshots(silver, pmap), ["ano", "mes"])
+    write("dim_properties", property_dimension(silver, pmap))
+    write("dim_reviews", review_dimension(silver, pmap))
+    write("fact_ocorrencias", fact_snapshots(silver, pmap), ["ano", "mes"])
 
     gold = Tables(spark, base, suffix="")
     integrity = gold_integrity_report(gold)
@@ -213,6 +210,9 @@ def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root:
         failed = integrity.where(~F.col("passed")).collect()
         if failed:
             raise ValueError(f"gold key checks failed: {[tuple(r) for r in failed]}")
+    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    for name, path in paths.items():
+        sinks.register_table(spark, database, name, path, partitioned=name == "fact_ocorrencias")
     return GoldBuild(paths, gold_row_counts(gold), property_reuse_ratio(gold), integrity)
 
 

@@ -23,8 +23,11 @@ from staylens.operators.quantiles import column_quantiles, quantiles
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
 
 
-def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
+def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (), only: str | list[str] | None = None) -> list[str]:
+    """Numeric columns of ``df``; ``only`` narrows them to a list of names (absent ones are skipped) or to the names
+    that hold a fragment."""
+    found = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
+    return found if only is None else [c for c in found if (only in c if isinstance(only, str) else c in only)]
 
 
 def _is_text(df: DataFrame, c: str) -> bool:
@@ -95,9 +98,12 @@ def _quartiles(df: DataFrame, cols: list[str]) -> dict[str, list[float | None]]:
     return column_quantiles(df, cols, [0.25, 0.5, 0.75])
 
 
-def describe_numeric(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles of every numeric column, as doubles."""
-    cols = numeric_columns(silver, exclude)
+def describe_numeric(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",), only: str | list[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of every numeric column, as doubles, or of
+    those that ``only`` names (see ``numeric_columns``)."""
+    cols = numeric_columns(silver, exclude, only)
+    if not cols:
+        raise ValueError(f"no numeric column matches {only!r}")
     q = _quartiles(silver, cols)
     wide = silver.agg(*[_numeric_stats(c, q[c]).alias(c) for c in cols])
     return wide.unpivot([], cols, "column_name", "s").select("column_name", "s.*")

@@ -123,6 +123,20 @@ WHERE e.lo IS NOT NULL
 GROUP BY g.bin, e.lo, e.hi ORDER BY g.bin"""
 
 
+def normalized_price_histogram(silver: DataFrame, max_bins: int = 50, column: str = "price") -> DataFrame:
+    """A histogram whose bars have a total area of 1: ``bin``, ``lower``, ``upper``, ``count`` and ``density``.
+
+    The bin width follows the Freedman-Diaconis rule, twice the interquartile range over the cube root of the number
+    of values, with at most ``max_bins`` bins; without an interquartile range there are ``max_bins``."""
+    v = F.col(column).cast("double")
+    n, low, high = silver.agg(F.count(v), F.min(v), F.max(v)).first()
+    q1, q3 = column_quantiles(silver, [column], [0.25, 0.75])[column] if n else (0.0, 0.0)
+    width = 2 * (q3 - q1) / max(n, 1) ** (1 / 3)
+    bins = max(1, min(max_bins, int(np.ceil((high - low) / width)))) if width else max_bins
+    bars = price_histogram(silver, bins, column)
+    return bars.withColumn("density", F.col("count") / (F.lit(max(n, 1)) * (F.col("upper") - F.col("lower"))))
+
+
 def price_density(silver: DataFrame, points: int = 200, column: str = "price") -> DataFrame:
     """Gaussian kernel density of prices on an even grid, bandwidth by Scott's rule (s * n^(-1/5)).
 
@@ -226,13 +240,14 @@ def _pair_r(silver: DataFrame, cols: list[str], pairs: list[tuple[str, str]]) ->
     return out
 
 
-def correlation_matrix(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> DataFrame:
+def correlation_matrix(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",), only: str | list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns (diagonal included), over rows where both are present.
 
     r is null for fewer than two rows or a constant column; the diagonal is
-    exactly 1 otherwise, and r(a, b) = r(b, a) by construction.
+    exactly 1 otherwise, and r(a, b) = r(b, a) by construction.  ``only``
+    narrows the columns (see ``numeric_columns``).
     """
-    cols = numeric_columns(silver, exclude)
+    cols = numeric_columns(silver, exclude, only)
     r = _pair_r(silver, cols, _pairs(cols))
     rows = [(a, b, v) for (a, b), v in r.items()] + [(b, a, v) for (a, b), v in r.items() if a != b]
     return silver.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")

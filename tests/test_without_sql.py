@@ -159,3 +159,33 @@ def test_layer_run_resumes_from_finished_layers(spark, data_root, tmp_path):
     counts = {(layer, table): n for layer, table, n, _ in first}
     assert counts[("gold", "fact_ocorrencias")] == counts[("silver", "listing_months")]
     assert all(failed == 0 for *_, failed in first)
+
+
+def test_layer_run_goes_on_after_a_stop_inside_each_layer(spark, data_root, tmp_path):
+    from staylens.plans.ingest import layer_refresh_run
+    raw = Tables(spark, os.path.join(data_root, "sf0.001")).listing_snapshots
+    for layer in ("bronze", "silver", "gold/star/dim_hosts"):  # what a stopped write leaves
+        (tmp_path / "run-b" / layer / "_temporary").mkdir(parents=True)
+    rows = layer_refresh_run(spark, raw, str(tmp_path), "run-b", database="stopped").collect()
+    assert len(rows) == 7 and all(r.row_count > 0 and r.checks_failed == 0 for r in rows)
+
+
+def test_monthly_files_to_bronze_rows(spark, tmp_path):
+    from staylens.plans.ingest import ingest_monthly_files
+    (tmp_path / "jan2019.csv").write_text("id,host_id,price\n1,7,$10.00\nx,8,$20.00\n")  # made up, with a broken id
+    rows = ingest_monthly_files(spark, str(tmp_path)).orderBy("host_id").collect()
+    assert [(r.id, r.host_id, r.price, r.mes) for r in rows] == [(1, 7, "$10.00", 1), (None, 8, "$20.00", 1)]
+    assert all(r.loaded_at is not None for r in rows)
+
+
+def test_normalized_histogram_and_chosen_columns(spark, data_root):
+    from staylens.plans import profiling
+    silver = Tables(spark, os.path.join(data_root, "sf0.001")).listing_months
+    prices = silver.select("price").toPandas().price.astype(float).to_numpy()
+    got = statistics.normalized_price_histogram(silver).toPandas()
+    q1, q3 = np.quantile(prices, [0.25, 0.75])
+    bins = min(50, int(np.ceil(np.ptp(prices) / (2 * (q3 - q1) / len(prices) ** (1 / 3)))))
+    assert len(got) == bins and np.isclose((got.density * (got.upper - got.lower)).sum(), 1)
+    assert profiling.numeric_columns(silver, only="review_scores") == [c for c in silver.columns if "review_scores" in c]
+    pairs = statistics.correlation_matrix(silver, only=["price", "beds", "absent"]).collect()
+    assert {(r.col_a, r.col_b) for r in pairs} == {(a, b) for a in ("price", "beds") for b in ("price", "beds")}
