@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import cleaning, gold_model, gold_reports, ingest, profiling, silver_reports, statistics, validation
 from staylens.session import scratch_path
+from staylens.sources import sinks
 from staylens.sources.tables import Tables
 from staylens.streaming import listings as streaming
 
@@ -63,7 +64,6 @@ def normalize_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def propagate_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    from staylens.sources import sinks
     changed = gold_model.propagate_deletes(Tables(spark, folder))
     paths = sinks.publish_layer(spark, "staylens_gold_current", scratch_path(spark, "gold-deletes"), changed,
                                 reset=False)
@@ -217,7 +217,10 @@ def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_outliers_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.remove_outliers_in_order(_silver(spark, folder))[0]
+    """The surviving rows; the fences and removed rows of each step are written as a table of their own."""
+    rows, steps = cleaning.remove_outliers_in_order(_silver(spark, folder))
+    sinks.write_parquet(cleaning.outlier_steps(spark, steps), scratch_path(spark, "outlier-steps"))
+    return rows
 
 
 def trim_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:

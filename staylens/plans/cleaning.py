@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.missing import MISSING_MARKERS, is_missing, null_if_missing
@@ -171,6 +171,13 @@ def remove_outliers_in_order(df: DataFrame, columns: list[str] = OUTLIER_ORDER,
     return current, report
 
 
+def outlier_steps(spark: SparkSession, report: list[dict]) -> DataFrame:
+    """The report of ``remove_outliers_in_order`` as a table, one row for each step."""
+    names = {"n": int, "q1": float, "q3": float, "lower": float, "upper": float, "rows_before": int, "removed": int}
+    rows = [(i + 1, step["column"], *(None if step[k] is None else kind(step[k]) for k, kind in names.items())) for i, step in enumerate(report)]
+    return spark.createDataFrame(rows, "step int, column_name string, n long, q1 double, q3 double, lower double, upper double, rows_before long, removed long")
+
+
 def remove_outliers_in_order_sql(columns: list[str] = OUTLIER_ORDER, table: str = "listing_months") -> str:
     steps, source = [], table
     for i, c in enumerate(columns):

@@ -189,3 +189,11 @@ def test_normalized_histogram_and_chosen_columns(spark, data_root):
     assert profiling.numeric_columns(silver, only="review_scores") == [c for c in silver.columns if "review_scores" in c]
     pairs = statistics.correlation_matrix(silver, only=["price", "beds", "absent"]).collect()
     assert {(r.col_a, r.col_b) for r in pairs} == {(a, b) for a in ("price", "beds") for b in ("price", "beds")}
+
+
+def test_outlier_steps_account_for_every_removed_row(spark, data_root):
+    silver = Tables(spark, os.path.join(data_root, "sf0.001")).listing_months
+    rows, report = cleaning.remove_outliers_in_order(silver)
+    steps = cleaning.outlier_steps(spark, report).orderBy("step").collect()
+    assert [s.column_name for s in steps] == cleaning.OUTLIER_ORDER
+    assert sum(s.removed for s in steps) == silver.count() - rows.count() and all(s.lower <= s.upper for s in steps)
