@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -73,14 +74,14 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     Such a shingle is as common in at least one block of texts, so each block reports only its own common ones."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, times = np.unique(np.concatenate([shingles(batch["text"].slice(i, ROWS))[1] for i in range(0, len(batch), ROWS)] or [np.zeros(0, np.uint64)]), return_counts=True)
             common = times >= max(2, COMMON_SHARE * len(batch))
             yield pa.record_batch({"shingle": found[common].astype(np.int64), "n": times[common], "size": np.full(common.sum(), len(batch))})
 
     total = docs.count()
-    rows = docs.select("text").mapInArrow(count, "shingle long, n long, size long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(tally, "shingle long, n long, size long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = rows.where(F.col("n") >= max(2.0, COMMON_SHARE * total)).orderBy("shingle").toArrow()
     return rows["shingle"].to_numpy().astype(np.uint64), rows["n"].to_numpy() / max(total, 1)
 
@@ -129,18 +130,22 @@ def similarity(a: np.ndarray, a_weights: np.ndarray, b: np.ndarray, b_weights: n
     return float(shared / (a_weights.sum() + b_weights.sum() - shared))
 
 
-def connect(links: DataFrame) -> DataFrame:
-    """``node`` and ``label``, the smallest node of its component, for every node of ``links`` (``a``, ``b``)."""
+def connect(links: DataFrame, steps: int | None = None) -> DataFrame:
+    """``node`` and ``label``, the smallest node of its component, for every node of ``links`` (``a``, ``b``).
+
+    With ``steps`` it stops after so many steps: nodes with the same label are then surely in one component, but a wide
+    component may still have several labels."""
     edges = materialize(links.select("a", "b").union(links.select("b", "a")).distinct(), "edges")
     labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).withColumn("label", F.least("node", "label")), "labels")
-    while True:
+    for _ in count() if steps is None else range(steps):
         near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near"))
         closer = labels.join(near, F.col("node") == F.col("a")).select("node", F.least("label", "near").alias("to"), F.col("label").alias("old"))
         jump = labels.select(F.col("node").alias("to"), F.col("label").alias("next"))
         new = materialize(closer.join(jump, "to", "left").select("node", F.coalesce(F.least("to", "next"), "to").alias("label"), "old"), "labels")
         labels = new.select("node", "label")
-        if new.where("label != old").isEmpty():
-            return labels
+        if steps is None and new.where("label != old").isEmpty():
+            break
+    return labels
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -217,9 +222,9 @@ def _link(texts: DataFrame, distinct: DataFrame, common, threshold: float) -> Da
         pairs = _led_pairs(rows, leaders) if leaders else _close_pairs(rows.groupBy("key").agg(F.first("label").alias("label")), weights, threshold)
         verified = materialize(_verified(pairs, distinct, weights, threshold), "links")
         links = verified if links is None else links.union(verified)
-        if leaders or not verified.isEmpty():
-            labels = connect(links)
-    return labels if labels is not None else distinct.select(F.col("key").alias("node"), F.col("key").alias("label")).limit(0)
+        if leaders:  # labels only spare comparisons here, so they need not be final
+            labels = connect(links, steps=1)
+    return connect(links) if links is not None else distinct.select(F.col("key").alias("node"), F.col("key").alias("label")).limit(0)
 
 
 def _led_pairs(rows: DataFrame, leaders: int) -> DataFrame:
