@@ -94,17 +94,17 @@ def gold_integrity_report(t) -> DataFrame:
     """Null fact keys, repeated primary keys and orphan foreign keys: one row per check with its violations.
 
     A repeated key counts once per distinct value; an orphan counts once per
-    child row; a null key is not an orphan.
+    child row; a null key is not an orphan.  Child rows are counted per key before they meet the parent keys, so a
+    host with many facts is one row there.
     """
-    fact = t.fact_ocorrencias
-    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_KEYS])
-    checks = [_check("null_key", "fact_ocorrencias", c, nulls.select(F.col(c).alias("v"))) for c in FACT_KEYS]
+    checks = [null_keys(t.fact_ocorrencias, FACT_KEYS).select(
+        F.lit("null_key").alias("check"), F.lit("fact_ocorrencias").alias("table_name"), "column_name", "violations")]
     for table, column in PRIMARY_KEYS:
         repeated = duplicate_keys(t.table(table).select(column), [column]).agg(F.count(F.lit(1)).alias("v"))
         checks.append(_check("duplicate_key", table, column, repeated))
     for child, column, parent, parent_column in FOREIGN_KEYS:
-        orphans = (orphan_keys(t.table(child).select(column), t.table(parent), column, parent_column)
-                   .agg(F.count(F.lit(1)).alias("v")))
+        keys = t.table(child).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        orphans = orphan_keys(keys, t.table(parent), column, parent_column).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("v"))
         checks.append(_check("orphan_key", child, column, orphans))
     return _union(checks).withColumn("passed", F.col("violations") == 0)
 
