@@ -22,6 +22,8 @@ from staylens.session import materialize
 
 #: A leaf's random order is cut into this many parts; only the part in which its budget ends is ordered row by row.
 PARTS = 1 << 14
+#: Parts are first added up in blocks of this many, so that no task holds all parts of a leaf.
+BLOCK = 1 << 7
 PLACES = 1 << 44
 
 
@@ -56,6 +58,14 @@ def share_budget(leaves: DataFrame, path: list[str], weights: Mapping[str, float
     return leaves
 
 
+def _last_begun(rows: DataFrame, order: str) -> DataFrame:
+    """For each leaf the row, in the given order, in which the sum of ``_tokens`` passes ``_rest``; ``_rest`` becomes
+    what is still open when that row begins."""
+    before = F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy(order)) - F.col("_tokens")
+    last = rows.withColumn("_before", before).where("_before <= _rest and _before + _tokens > _rest")
+    return last.select("_leaf", order, (F.col("_rest") - F.col("_before")).alias("_rest"))
+
+
 def mix(docs: DataFrame, path: Mapping[str, Column], weights: Mapping[str, float], share: float = 0.5, epochs: int = 1,
         seed: int = 7, default_weight: float = 1.0) -> DataFrame:
     """The taken documents, each as a struct ``_row``, with the path columns, ``tokens``, the leaf's ``budget`` and
@@ -81,12 +91,12 @@ def mix(docs: DataFrame, path: Mapping[str, Column], weights: Mapping[str, float
     leaves = materialize(leaves.select("_leaf", "budget", "_rows", full.alias("_full"), (F.col("budget") - full * F.col("_all")).alias("_rest")), "leaf-budgets")
 
     # the part of each leaf's order in which the last, partial epoch ends, and the exact place in that part
-    before = F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy("_part")) - F.col("_tokens")
-    ends = parts.withColumn("_before", before).join(leaves, "_leaf").where("_before <= _rest and _before + _tokens > _rest").select(
-        "_leaf", "_part", (F.col("_rest") - F.col("_before")).alias("_open"))
+    parts = parts.withColumn("_block", F.floor(F.col("_part") / BLOCK))
+    blocks = parts.groupBy("_leaf", "_block").agg(F.sum("_tokens").alias("_tokens")).join(leaves.select("_leaf", "_rest"), "_leaf")
+    ends = _last_begun(parts.join(_last_begun(blocks, "_block"), ["_leaf", "_block"]), "_part")
     inside = light.join(ends, ["_leaf", "_part"])
     running = F.sum("tokens").over(Window.partitionBy("_leaf", "_part").orderBy("_place"))
-    cut = inside.withColumn("_running", running).where("_running > _open").groupBy("_leaf").agg(F.min("_place").alias("_cut"))
+    cut = inside.withColumn("_running", running).where("_running > _rest").groupBy("_leaf").agg(F.min("_place").alias("_cut"))
     limits = materialize(leaves.join(cut, "_leaf", "left"), "leaf-limits")
 
     taken = join_groups(rows, limits, "_leaf", "_rows")
