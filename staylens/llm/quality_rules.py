@@ -5,8 +5,9 @@ with the reference of the document's language, summed over all documents of that
 distance (0: equal, 1: nothing in common).  A document whose histogram is further away than the limit fails, unless
 it is too short for its histogram to mean anything.
 
-Odd input: null text counts as no text and fails as too short; a null or rare language is compared with the whole
-corpus; an empty table gives an empty result; repeated rows are judged alike, each for itself.
+Odd input: null text counts as no text and fails as too short; a document without a language has nothing to be
+compared with, so its distances are null and only the counts decide; an empty table gives an empty result; repeated
+rows are judged alike, each for itself.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.skew import join_groups
 from staylens.llm.text import white_words
 from staylens.session import materialize
 
@@ -26,8 +28,7 @@ SYMBOLS = 3
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """When a document fails.  ``common_words`` and ``language_share`` bound the references: at most that many
-    words, and a language needs that share of the documents for a reference of its own."""
+    """When a document fails.  ``common_words`` is how many words the word histograms tell apart."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -36,7 +37,6 @@ class QualityLimits:
     min_characters_for_histogram: int = 200
     min_words_for_histogram: int = 100
     common_words: int = 32
-    language_share: float = 0.001
 
 
 def _repeat_words(words: Column) -> Column:
@@ -122,39 +122,37 @@ def _common_words(docs: DataFrame, k: int) -> list[str]:
 
 def judge(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Each row of ``docs`` (it needs ``text`` and ``lang``) as a struct ``_row``, and a struct ``quality`` with the counts, the two
-    distances, ``base_failed`` and the verdict ``kept``.  Two passes gather the references; nothing is shuffled but
-    their sums."""
+    distances, ``base_failed`` and the verdict ``kept``.  Two passes gather the references, one for each language."""
     common = _common_words(docs, limits.common_words)
     sizes = {"_characters": len(CHARACTER_CLASSES) + 1, "_common": len(common) + 1}
 
     def summed(rows: DataFrame, value) -> list[Column]:
         return [F.array(*(F.coalesce(F.sum(value(c, i)), F.lit(0.0)) for i in range(n))).alias(f"_ref{c}") for c, n in sizes.items()]
 
-    plain = docs.select("text", F.col("lang").alias("_language"), white_words(F.col("text")).alias("_words"))
-    by_language = materialize(_histograms(plain, common).groupBy("_language").agg(
+    # no language is a key like any other, so that its rows are dealt out too if they are many
+    language = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
+    plain = docs.select("text", language.alias("_language"), white_words(F.col("text")).alias("_words"))
+    references = materialize(_histograms(plain, common).groupBy("_language").agg(
         F.count("*").alias("_n"), *summed(plain, lambda c, i: F.get(c, F.lit(i)))), "language-histograms")
-    whole = by_language.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
-                            *summed(by_language, lambda c, i: F.get(f"_ref{c}", F.lit(i)))).first()
-    # at most 1 / language_share languages reach their share, so these rows may be broadcast
-    references = by_language.where((F.col("_n") >= limits.language_share * whole["_n"]) & F.col("_language").isNotNull()).drop("_n")
 
     keep = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*keep).alias("_row"), "text", F.col("lang").alias("_lang"), white_words(F.col("text")).alias("_words"))
-    rows = _histograms(rows, common).join(F.broadcast(references), F.col("_lang") == F.col("_language"), "left")
+    rows = join_groups(docs.select(F.struct(*keep).alias("_row"), language.alias("_language")), references, "_language", "_n", "left")
+    own = [F.when(F.col("_language") != "", F.col(f"_ref{c}")).alias(f"_ref{c}") for c in sizes]
+    rows = _histograms(rows.select("_row", "_row.text", white_words(F.col("_row.text")).alias("_words"), *own), common)
     words = F.col("_words")
     rows = rows.select(
         "_row", F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.get("_characters", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.coalesce(_duplicate_lines(F.col("text")), F.lit(0)).cast("long").alias("n_dup_lines"),
         _repeat_words(words).cast("long").alias("n_repeat_words"), F.coalesce(F.char_length("text"), F.lit(0)).alias("_chars"),
-        *(_distance(F.col(c), F.coalesce(F.col(f"_ref{c}"), F.array(*map(F.lit, whole[f"_ref{c}"])))).alias(f"{name}_distance")
+        *(F.when(F.col(f"_ref{c}").isNotNull(), _distance(F.col(c), F.col(f"_ref{c}"))).alias(f"{name}_distance")
           for c, name in (("_characters", "character"), ("_common", "word"))))
     n = F.col("n_words")
     failed = (n < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n)
     strange = (((F.col("_chars") >= limits.min_characters_for_histogram) & (F.col("character_distance") > limits.max_character_distance))
                | ((n >= limits.min_words_for_histogram) & (F.col("word_distance") > limits.max_word_distance)))
     quality = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-                       (~failed & ~strange).alias("kept"), "character_distance", "word_distance")
+                       (~failed & ~F.coalesce(strange, F.lit(False))).alias("kept"), "character_distance", "word_distance")
     # a generator between them keeps Spark from computing all of this again for a filter on the verdict
     return rows.select("_row", F.explode(F.array(quality)).alias("quality"))
 

@@ -18,7 +18,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, how: st
     if not hot:
         return rows.join(groups, key, how)
     is_hot = F.col(key).isin(hot)
-    salt = F.pmod(F.xxhash64(*(c for c, kind in rows.dtypes if not kind.startswith("map"))), F.lit(salts)).cast("int")
+    salt = F.pmod(F.xxhash64(*(c for c, kind in rows.dtypes if "map<" not in kind)), F.lit(salts)).cast("int")
     rows = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     groups = groups.withColumn("_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))))
     return rows.join(groups, [key, "_salt"], how).drop("_salt")
