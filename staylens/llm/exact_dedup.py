@@ -5,7 +5,8 @@ stays.  Grouping by hash and text compares whole texts, but combines copies befo
 fills a third of the table leaves one row per task.
 
 Odd input: null text equals empty text; a row without an id loses to rows that have one; rows that repeat an id and
-a text share one verdict, so a filter by id keeps all or none of them; an empty table gives an empty result.
+a text share one verdict in the report, but only one of them stays in the filtered table; an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -47,7 +48,15 @@ def exact_copies(docs: DataFrame, keep_last: bool = False, digest: Callable[[Col
     return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
+def first_rows(docs: DataFrame, key: Column, keep_last: bool = False) -> DataFrame:
+    """One whole row of ``docs`` as ``_row`` for each value of ``key``: that with the smallest ``doc_id``, or the largest
+    with ``keep_last``.  Ids needn't be unique or present.  Rows are combined before the shuffle."""
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    best, last = (F.max_by, F.col("_row.doc_id").isNotNull()) if keep_last else (F.min_by, F.col("_row.doc_id").isNull())
+    return rows.groupBy("key").agg(best("_row", F.struct(last, "_row.doc_id", F.xxhash64("_row.text"))).alias("_row"))
+
+
 def drop_copies(docs: DataFrame, keep_last: bool = False) -> DataFrame:
-    """The documents that stay, with their own columns."""
-    lost = exact_copies(docs, keep_last).where(~F.col("kept")).select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost, docs["doc_id"].eqNullSafe(lost["_lost"]), "left_anti")
+    """One document of each text, with its own columns."""
+    text = ascii_lower(F.coalesce(F.col("text"), F.lit("")))
+    return first_rows(docs, F.unhex(F.sha2(text, 256)), keep_last).select("_row.*")

@@ -21,10 +21,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.class_model import split_words
+from staylens.llm.exact_dedup import first_rows
 from staylens.llm.skew import join_groups
 from staylens.session import materialize
 
@@ -143,12 +144,16 @@ def connect(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One row for each document: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its group), ``class_size`` and
-    ``kept`` (true for one document of each group)."""
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def _text_classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of each document's text, and for each distinct text its ``key``, ``first_id``, ``copies`` and the
+    ``label`` of its group."""
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.unhex(F.md5("text")))
+    texts = texts.withColumn("key", _text_key(F.col("text")))
     common = context.broadcast(common_shingles(texts))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,10 +171,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = materialize(drawn.groupBy("key").agg(F.first("drawn").alias("drawn"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct-texts")
 
     classes = distinct.join(_link(texts, distinct, common, threshold), F.col("key") == F.col("node"), "left")
-    classes = materialize(classes.select("key", "first_id", "copies", F.coalesce("label", "key").alias("label")), "text-classes")
+    return drawn.select("doc_id", "key"), materialize(
+        classes.select("key", "first_id", "copies", F.coalesce("label", "key").alias("label")), "text-classes")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row for each document: ``doc_id``, ``class_id`` (the smallest ``doc_id`` of its group), ``class_size`` and
+    ``kept`` (true for the documents with that id)."""
+    rows, classes = _text_classes(docs, threshold)
     groups = classes.groupBy("label").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))
     found = materialize(join_groups(classes, materialize(groups, "classes"), "label", "class_size").select("key", "copies", "class_id", "class_size"), "text-groups")
-    rows = join_groups(drawn.select("doc_id", "key"), found, "key", "copies")
+    rows = join_groups(rows, found, "key", "copies")
     return rows.select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
@@ -289,6 +301,8 @@ def _verified(pairs: DataFrame, distinct: DataFrame, weights: DataFrame, thresho
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents without those that a group's kept document stands for, with their own columns."""
-    lost = near_duplicates(docs, threshold).where(~F.col("kept")).select(F.col("doc_id").alias("_lost"))
-    return docs.join(lost, docs["doc_id"].eqNullSafe(lost["_lost"]), "left_anti")
+    """One document of each group, with its own columns: that with the smallest id, if it has one."""
+    classes = _text_classes(docs, threshold)[1]
+    first = F.min_by("key", F.struct(F.col("first_id").isNull(), "first_id", "key"))
+    kept = classes.groupBy("label").agg(first.alias("key")).select("key")
+    return first_rows(docs, _text_key(F.col("text"))).join(kept, "key", "left_semi").select("_row.*")
