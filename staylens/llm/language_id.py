@@ -13,6 +13,7 @@ any labelled text every document is ``und``; repeated rows are judged alike.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.skew import join_groups
+from staylens.session import materialize
+
 ORDER = 4
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -110,10 +114,13 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def learn(samples: list[tuple[str, str]], discount: float = 0.75, rejected: float = 0.001) -> CharacterModels:
     """Models from pairs of text and language.  ``rejected`` is the share of the sample that rejection may hit."""
-    languages = sorted({language for _, language in samples})
+    texts = defaultdict(list)
+    for text, language in samples:
+        texts[language].append(text)
+    languages = sorted(texts)
     tables, contexts = [[] for _ in range(ORDER)], [[] for _ in range(ORDER - 1)]
     for language in languages:
-        words = [w for text, own in samples if own == language for w in text.lower().split()]
+        words = [w for text in texts[language] for w in text.lower().split()]
         hashes, before = _grams(words)[0], _contexts(words)
         distinct, first, counts = zip(*(np.unique(h, return_index=True, return_counts=True) for h in hashes))
         probability = None
@@ -163,17 +170,11 @@ def _fill_missing(models: CharacterModels, samples: list[tuple[str, str]], n: in
 
 
 def sample_documents(docs: DataFrame, per_language: int, seed: int = 1) -> list[tuple[str, str]]:
-    """About ``per_language`` labelled documents of each language, chosen by hash; rare languages give all they have.
-    Languages with under a ten-thousandth of the labelled documents aren't learned, which bounds the sample."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    rates = {r["lang"]: per_language / r["count"] for r in counts.where(F.col("count") * 10_000 >= total).collect()}
-    if not rates:
-        return []
-    rate = F.element_at(F.create_map(*(F.lit(x) for item in rates.items() for x in item)), F.col("lang"))
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) / 1_000_000
-    rows = labelled.where(F.col("lang").isin(list(rates))).where(draw < rate).select("text", "lang").collect()
+    """About ``per_language`` labelled documents of each language, chosen by hash; rare languages give all they have."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
+    counts = materialize(labelled.groupBy("lang").agg(F.count("*").alias("_n")), "languages")
+    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    rows = join_groups(labelled, counts, "lang", "_n").where(draw * F.col("_n") < per_language).select("text", "lang").collect()
     return sorted((r["text"], r["lang"]) for r in rows)
 
 
