@@ -170,11 +170,12 @@ def _fill_missing(models: CharacterModels, samples: list[tuple[str, str]], n: in
 
 
 def sample_documents(docs: DataFrame, per_language: int, seed: int = 1) -> list[tuple[str, str]]:
-    """About ``per_language`` labelled documents of each language, chosen by hash; rare languages give all they have."""
+    """About ``per_language`` different labelled texts of each language, chosen by hash; rare languages give all they have."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    counts = materialize(labelled.groupBy("lang").agg(F.count("*").alias("_n")), "languages")
+    counts = materialize(labelled.groupBy("lang").agg(F.count("*").alias("_n"), F.approx_count_distinct(F.xxhash64("text")).alias("_texts")), "languages")
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    rows = join_groups(labelled, counts, "lang", "_n").where(draw * F.col("_n") < per_language).select("text", "lang").collect()
+    chosen = (F.col("_n") <= per_language) | (draw * F.col("_texts") < per_language)
+    rows = join_groups(labelled, counts, "lang", "_n").where(chosen).select("text", "lang").distinct().collect()
     return sorted((r["text"], r["lang"]) for r in rows)
 
 
