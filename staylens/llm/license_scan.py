@@ -6,7 +6,7 @@ one diagonal.  Copies with words put in or left out continue on a neighbouring d
 merged, and the merged span counts if it holds enough of the phrase.
 
 Odd input: null text counts as empty; documents without hits are reported too; rows that repeat both id and text are
-reported once; an empty table gives an empty result.
+scanned together and reported each; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -61,14 +61,15 @@ def scan_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose:
 
     document = ["doc_id", "_text", "n_words"]
     diagonals = hits.groupBy(*document, "phrase", "label", "is_exact", "pairs", (F.col("_at") - F.col("at")).alias("diagonal")).agg(
-        F.count_distinct("_at").alias("votes"), F.min("_at").alias("first"), (F.max("_at") + 1).alias("last"))
+        F.count_distinct("_at").alias("votes"), F.count_if(F.col("_at") == -1).alias("rows"), F.min("_at").alias("first"), (F.max("_at") + 1).alias("last"))
 
     near = Window.partitionBy("doc_id", "_text", "phrase").orderBy("first", "diagonal")
     new = F.coalesce(F.col("is_exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(near)) > max_shift)
                      | (F.col("first") > F.lag("last").over(near) + max_shift), F.lit(True))
     spans = diagonals.withColumn("_new", new.cast("int")).withColumn("_span", F.sum("_new").over(near))
     spans = spans.groupBy(*document, "phrase", "label", "is_exact", "pairs", "_span").agg(
-        F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("share"), F.min("first").alias("first"), F.max("last").alias("last"))
+        F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("share"), F.min("first").alias("first"), F.max("last").alias("last"),
+        F.sum("rows").alias("rows"))
 
     good = F.col("label").isNotNull() & (F.col("share") >= F.when(F.col("is_exact"), 1.0).otherwise(min_share))
     base = good & F.col("is_exact")
@@ -76,8 +77,9 @@ def scan_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose:
     def labels(which: Column) -> Column:
         return F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
 
-    return spans.groupBy(*document).agg(
+    found = spans.groupBy(*document).agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("first"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("first"))).cast("long").alias("last_word"), labels(base).alias("base_labels"),
         labels(good).alias("labels"), F.coalesce(F.max(F.when(good, F.col("share"))), F.lit(0.0)).alias("score"),
-        F.array_sort(F.collect_list(F.when(good, F.struct("first", "last", "label")))).alias("spans")).drop("_text")
+        F.array_sort(F.collect_list(F.when(good, F.struct("first", "last", "label")))).alias("spans"), F.sum("rows").alias("_rows"))
+    return found.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows")))).drop("_text", "_rows", "_row")
