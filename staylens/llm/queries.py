@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import class_model, exact_dedup, language_id, license_scan, near_dedup, personal_data, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm import class_model, exact_dedup, filter_audit, language_id, license_scan, near_dedup, personal_data, quality_rules, sequence_packing, source_mixing, token_codes
 from staylens.session import scratch_path
 
 
@@ -100,3 +100,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = map(count, personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, order of five filters and step: documents kept, removed and lost to earlier filters.
+
+    The filters: A under 100 words, B under 80 % distinct words, C over 10 % capitals, D odd symbols, E older copies."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    filters = dict(zip("ABCD", filter_audit.text_failures(F.col("text"))))
+    return filter_audit.audit(docs, filters, F.col("lang"), labels, copies="E")
