@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import class_model, exact_dedup, filter_audit, language_id, license_scan, near_dedup, personal_data, quality_rules, sequence_packing, source_mixing, token_codes
-from staylens.session import scratch_path
+from staylens.llm import chat_format, class_model, conversation_repair, exact_dedup, filter_audit, language_id, license_scan, near_dedup, personal_data, quality_rules, sequence_packing, source_mixing, token_codes
+from staylens.llm.turns import digests
+from staylens.session import materialize, scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +111,28 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
     filters = dict(zip("ABCD", filter_audit.text_failures(F.col("text"))))
     return filter_audit.audit(docs, filters, F.col("lang"), labels, copies="E")
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each of ``conversations``: missing turns, faults, the cheapest repair of its ``turns``, and a digest of the
+    repaired turns as ``role:text`` lines."""
+    report, repaired = conversation_repair.repair(turns)
+    numbers = turns.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.countDistinct("turn")).alias("gaps"))
+    lines = repaired.select("conv_id", "block", "at", F.concat_ws(":", "role", "text").alias("repaired"))
+    found = digests(lines, ["block", "at"], ["repaired"], between="\n").select("conv_id", "repaired_sha256")
+    rows = conversations.join(numbers, "conv_id", "left").join(report, "conv_id", "left").join(found, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return rows.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations of plain text as chats, write them, and report what the written chats hold: turns, their
+    digest, and the length and digest of what is learned from them."""
+    content = chat_format.text_part(F.coalesce("text", F.lit("")))
+    chats = materialize(chat_format.format_chats(turns.select("conv_id", "turn", "role", content.alias("content"))), "chats")
+    said = chat_format.read_turns(chats).select("conv_id", "block", "at", F.concat("role", F.lit("\n"), "text", F.lit("\n")).alias("turns"), F.lit(None).cast("string").alias("loss"))
+    learned = chat_format.read_learned(chats).select("conv_id", "block", "at", F.lit(None).cast("string").alias("turns"), F.col("text").alias("loss"))
+    found = digests(said.union(learned), ["block", "at"], ["turns", "loss"])
+    ends = F.regexp_count("chat", F.lit(chat_format.END.replace("|", r"\|")))
+    sizes = chats.groupBy("conv_id").agg(F.sum(ends).cast("long").alias("n_turns"), F.sum(F.char_length("chat")).alias("formatted_chars"))
+    return sizes.join(found, "conv_id").select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
