@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import cleaning, gold_model, gold_reports, ingest, profiling, silver_reports, statistics, validation
+from staylens.plans import cleaning, comparables, gold_model, gold_releases, gold_reports, ingest, profiling, silver_reports, statistics, validation
 from staylens.session import scratch_path
 from staylens.sources import sinks
 from staylens.sources.tables import Tables
@@ -57,6 +57,14 @@ def property_keys(spark: SparkSession, folder: str) -> DataFrame:
     return gold_model.property_keys(_silver(spark, folder))
 
 
+def gold_month_append(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_releases.load_last_month(spark, _silver(spark, folder), scratch_path(spark, "gold-months"))
+
+
+def gold_release_history(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_releases.release_history(spark, _silver(spark, folder), scratch_path(spark, "gold-releases"))
+
+
 def normalize_silver(spark: SparkSession, folder: str) -> DataFrame:
     tables = gold_model.normalize_silver(_silver(spark, folder))
     paths = gold_model.publish_normalized_silver(spark, tables, "staylens_silver", scratch_path(spark, "silver"))
@@ -161,6 +169,10 @@ def top_performer_profile(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.top_performer_profile(Tables(spark, folder))
 
 
+def nearest_comparables(spark: SparkSession, folder: str) -> DataFrame:
+    return comparables.nearest_comparables(Tables(spark, folder))
+
+
 def property_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.property_price_changes(Tables(spark, folder))
 

@@ -29,6 +29,7 @@ from staylens.operators.numbering import dense_number
 from staylens.schemas import FACT_COLUMNS, HOST_ATTRIBUTES, PROPERTY_ATTRIBUTES, REVIEW_ATTRIBUTES
 from staylens.session import materialize
 from staylens.sources import sinks
+from staylens.sources.tables import StoredTables, columns_ddl
 
 
 def with_property_key(silver: DataFrame) -> DataFrame:
@@ -42,22 +43,26 @@ def property_keys(silver: DataFrame) -> DataFrame:
     return with_property_key(silver).select("row_id", "key_text", "key_md5")
 
 
-def _key_sql(alias: str = "") -> str:
+def property_key_sql(alias: str = "") -> str:
     a = f"{alias}." if alias else ""
     coord = lambda c: f"CAST(CAST(CAST({a}{c} AS VARCHAR) AS DECIMAL(10,5)) AS VARCHAR)"
     return (f"CAST({a}host_id AS VARCHAR) || '_' || {a}room_type || '_' || {a}property_type || '_' || "
             f"{coord('latitude')} || '_' || {coord('longitude')}")
 
 
-PROPERTY_KEYS_SQL = f"SELECT row_id, {_key_sql()} AS key_text, md5({_key_sql()}) AS key_md5 FROM listing_months"
+PROPERTY_KEYS_SQL = f"SELECT row_id, {property_key_sql()} AS key_text, md5({property_key_sql()}) AS key_md5 FROM listing_months"
+
+
+def host_attributes(silver: DataFrame) -> DataFrame:
+    """Column-wise maxima of each host's attributes; a superhost is one that any row calls so."""
+    return (silver.groupBy("host_id")
+            .agg(*[F.max(c).alias(c) for c in HOST_ATTRIBUTES],
+                 F.coalesce(F.bool_or("host_is_superhost"), F.lit(False)).alias("host_is_superhost")))
 
 
 def host_dimension(silver: DataFrame) -> DataFrame:
-    """One row per host: column-wise maxima of its attributes, superhost if any row says so, numbered by host id."""
-    hosts = (silver.groupBy("host_id")
-             .agg(*[F.max(c).alias(c) for c in HOST_ATTRIBUTES],
-                  F.coalesce(F.bool_or("host_is_superhost"), F.lit(False)).alias("host_is_superhost")))
-    numbered = dense_number(hosts, ["host_id"], "srk_host_id")
+    """One row per host with its attributes, numbered by host id."""
+    numbered = dense_number(host_attributes(silver), ["host_id"], "srk_host_id")
     return numbered.select("srk_host_id", F.col("host_id").alias("host_id_original"), "host_name",
                            "host_response_time", "host_response_rate", "host_is_superhost", "host_listings_count")
 
@@ -139,7 +144,7 @@ def fact_snapshots(silver: DataFrame, pmap: DataFrame | None = None) -> DataFram
 _GOLD_CTES = f"""
 WITH hosts AS ({_HOSTS_SQL}),
 locations AS ({_LOCATIONS_SQL}),
-keyed AS (SELECT *, md5({_key_sql()}) AS key_md5 FROM listing_months),
+keyed AS (SELECT *, md5({property_key_sql()}) AS key_md5 FROM listing_months),
 latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key_md5 ORDER BY ano DESC, mes DESC, row_id) AS rn
                  FROM keyed WHERE key_md5 IS NOT NULL) WHERE rn = 1),
@@ -177,25 +182,14 @@ class GoldBuild:
     integrity: DataFrame
 
 
-def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root: str,
-                    run_id: str | None = None, verify: bool = True) -> GoldBuild:
-    """Rebuild the gold layer: write hosts, locations, properties, reviews and facts in that order (each written
-    table feeds the next), verify the keys, then recreate ``database`` with the new tables and count the rows.
-
-    Tables go to ``root/<run_id>/<table>``; the fact table is partitioned by
-    year and month.  Raises if a key check fails, and ``database`` then stays
-    as it was.
-    """
-    from staylens.plans.validation import gold_integrity_report, gold_row_counts, property_reuse_ratio
-    from staylens.sources.tables import Tables
-
-    run_id = run_id or sinks.new_run_id()
-    base = f"{root}/{run_id}"
-    paths: dict[str, str] = {}
+def write_gold_star(spark: SparkSession, silver: DataFrame, base: str) -> StoredTables:
+    """Write hosts, locations, properties, reviews and facts to ``base/<table>``, in that order: each written table feeds
+    the next.  The fact table is partitioned by year and month."""
+    stored: dict[str, tuple[str, list[str]]] = {}
 
     def write(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        paths[name] = sinks.write_parquet(df, f"{base}/{name}", partition_by)
-        return spark.read.parquet(paths[name])
+        stored[name] = (columns_ddl(df), [sinks.write_parquet(df, f"{base}/{name}", partition_by)])
+        return StoredTables(spark, stored).table(name)
 
     hosts = write("dim_hosts", host_dimension(silver))
     locations = write("dim_locations", location_dimension(silver))
@@ -203,24 +197,35 @@ def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root:
     write("dim_properties", property_dimension(silver, pmap))
     write("dim_reviews", review_dimension(silver, pmap))
     write("fact_ocorrencias", fact_snapshots(silver, pmap), ["ano", "mes"])
+    return StoredTables(spark, stored)
+
+
+def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root: str,
+                    run_id: str | None = None, verify: bool = True) -> GoldBuild:
+    """Rebuild the gold layer, verify its keys, then point ``database`` at the new tables and count the rows.
+
+    Tables go to ``root/<run_id>/<table>``, and facts per property to ``property_reuse`` beside them.  Raises if a key
+    check fails, and ``database`` then stays as it was.
+    """
+    from staylens.plans.validation import gold_integrity_report, gold_row_counts, property_reuse_ratio, require_sound_keys
 
-    gold = Tables(spark, base, suffix="")
+    base = f"{root}/{run_id or sinks.new_run_id()}"
+    gold = write_gold_star(spark, silver, base)
     integrity = gold_integrity_report(gold)
     if verify:
-        failed = integrity.where(~F.col("passed")).collect()
-        if failed:
-            raise ValueError(f"gold key checks failed: {[tuple(r) for r in failed]}")
-    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    for name, path in paths.items():
-        sinks.register_table(spark, database, name, path, partitioned=name == "fact_ocorrencias")
-    return GoldBuild(paths, gold_row_counts(gold), property_reuse_ratio(gold), integrity)
+        require_sound_keys(integrity)
+    reuse = property_reuse_ratio(gold)
+    sinks.write_parquet(reuse, f"{base}/property_reuse")
+    paths = {name: folders[0] for name, (_, folders) in gold.stored.items()}
+    sinks.show_layer(spark, database, paths)
+    return GoldBuild(paths, gold_row_counts(gold), spark.read.parquet(f"{base}/property_reuse"), integrity)
 
 
 BUILD_GOLD_STAR_SQL = """
 SELECT 'dim_hosts' AS table_name, count(DISTINCT host_id) AS row_count FROM listing_months
 UNION ALL SELECT 'dim_locations', count(*) FROM (SELECT DISTINCT latitude, longitude FROM listing_months)
-UNION ALL SELECT 'dim_properties', count(DISTINCT md5(""" + _key_sql() + """)) FROM listing_months
-UNION ALL SELECT 'dim_reviews', count(DISTINCT md5(""" + _key_sql() + """)) FROM listing_months
+UNION ALL SELECT 'dim_properties', count(DISTINCT md5(""" + property_key_sql() + """)) FROM listing_months
+UNION ALL SELECT 'dim_reviews', count(DISTINCT md5(""" + property_key_sql() + """)) FROM listing_months
 UNION ALL SELECT 'fact_ocorrencias', count(*) FROM listing_months
 """
 
@@ -251,14 +256,14 @@ def normalize_silver(silver: DataFrame, as_of: _dt.datetime = _dt.datetime(2020,
 
 def publish_normalized_silver(spark: SparkSession, tables: dict[str, DataFrame], database: str, root: str,
                               run_id: str | None = None) -> dict[str, str]:
-    """Write the normalized tables and check that host ids and coordinate pairs are unique."""
-    paths = sinks.publish_layer(spark, database, root, tables, run_id=run_id, reset=False)
-    host = spark.read.parquet(paths["host"])
-    location = spark.read.parquet(paths["location"])
-    dup_hosts = host.groupBy("host_id").count().where("count > 1").count()
-    dup_pairs = location.groupBy("latitude", "longitude").count().where("count > 1").count()
-    if dup_hosts or dup_pairs:
-        raise ValueError(f"normalized silver has {dup_hosts} repeated host ids and {dup_pairs} repeated coordinates")
+    """Write the normalized tables, check that host ids and coordinate pairs are unique, then show them in ``database``."""
+    base = f"{root}/{run_id or sinks.new_run_id()}"
+    paths = {name: sinks.write_parquet(df, f"{base}/{name}") for name, df in tables.items()}
+    for name, keys in (("host", ["host_id"]), ("location", ["latitude", "longitude"])):
+        repeated = spark.read.parquet(paths[name]).groupBy(*keys).count().where("count > 1").count()
+        if repeated:
+            raise ValueError(f"normalized silver repeats {repeated} {name} keys")
+    sinks.show_layer(spark, database, paths, reset=False)
     return paths
 
 

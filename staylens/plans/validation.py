@@ -109,6 +109,13 @@ def gold_integrity_report(t) -> DataFrame:
     return _union(checks).withColumn("passed", F.col("violations") == 0)
 
 
+def require_sound_keys(report: DataFrame) -> None:
+    """Raise if a check of ``gold_integrity_report`` failed."""
+    failed = report.where(~F.col("passed")).collect()
+    if failed:
+        raise ValueError(f"gold key checks failed: {[tuple(r) for r in failed]}")
+
+
 GOLD_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
     [f"SELECT 'null_key' AS \"check\", 'fact_ocorrencias' AS table_name, '{c}' AS column_name, "
      f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM fact_ocorrencias" for c in FACT_KEYS]

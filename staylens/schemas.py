@@ -13,6 +13,9 @@ RAW_TEXT_COLUMNS = [
     "cancellation_policy", "square_feet",
 ]
 
+# All columns of the raw table, in stored order.
+RAW_COLUMNS = ["id", "file_name", "loaded_at", *RAW_TEXT_COLUMNS[:2], "host_id", *RAW_TEXT_COLUMNS[2:]]
+
 # The 34 columns that the analysis keeps, in file order (host_id .. cancellation_policy).
 ANALYSIS_COLUMNS = [
     "host_id", "host_name", "host_response_time", "host_response_rate", "host_is_superhost", "host_listings_count",

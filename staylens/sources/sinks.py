@@ -14,12 +14,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write a new Parquet folder; fails rather than touching an existing one."""
     writer = df.write.mode("errorifexists")
@@ -61,25 +70,31 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, pa
     return name
 
 
+def show_layer(spark: SparkSession, database: str, paths: dict[str, str], reset: bool = True) -> None:
+    """Show the tables stored in ``paths`` as views of ``database``.
+
+    Each view moves to its new folder in one step, so readers never find a table missing.  With ``reset``, whatever else
+    the database holds goes afterwards (its files stay).  To switch all tables in one step, use ``GoldReleases``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    there = {t.name: t.tableType for t in spark.catalog.listTables(database) if not t.isTemporary}
+    for name, path in paths.items():
+        if there.get(name, "VIEW") != "VIEW":
+            spark.sql(f"DROP TABLE {database}.{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+    for name in there.keys() - paths.keys() if reset else ():
+        spark.sql(f"DROP {'VIEW' if there[name] == 'VIEW' else 'TABLE'} {database}.{name}")
+
+
 def publish_layer(spark: SparkSession, database: str, root: str, tables: dict[str, DataFrame],
                   partition_by: dict[str, list[str]] | None = None, run_id: str | None = None,
                   reset: bool = True) -> dict[str, str]:
-    """Write each table into ``root/<run_id>/<table>`` in the given order and register it in ``database``.
+    """Write each table into ``root/<run_id>/<table>`` in the given order, then show them all in ``database``.
 
-    With ``reset`` the namespace is dropped and recreated first, so tables of
-    an earlier run that this run does not write disappear from the catalog
-    (their files stay where they are).
-    """
+    With ``reset``, tables of an earlier run that this run does not write disappear from the database."""
     run_id = run_id or new_run_id()
     partition_by = partition_by or {}
-    if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    paths = {}
-    for table, df in tables.items():
-        path = write_parquet(df, f"{root}/{run_id}/{table}", partition_by.get(table))
-        register_table(spark, database, table, path, bool(partition_by.get(table)))
-        paths[table] = path
+    paths = {name: write_parquet(df, f"{root}/{run_id}/{name}", partition_by.get(name)) for name, df in tables.items()}
+    show_layer(spark, database, paths, reset)
     return paths
 
 

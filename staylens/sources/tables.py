@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +47,25 @@ class CatalogTables(Tables):
         if name not in self._cache:
             self._cache[name] = self.spark.table(f"{self.database}.{name}")
         return self._cache[name]
+
+
+class StoredTables(Tables):
+    """Tables whose folders and columns are written down, so a table may have several folders, or no rows at all."""
+
+    def __init__(self, spark: SparkSession, stored: dict[str, tuple[str, list[str]]]):
+        """``stored`` has for each table its columns (as DDL) and its folders."""
+        self.spark = spark
+        self.stored = stored
+        self._cache = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            columns, folders = self.stored[name]
+            # folders with partitions of their own can't be read in one scan
+            scans = [self.spark.read.schema(columns).parquet(folder) for folder in folders]
+            self._cache[name] = reduce(DataFrame.unionByName, scans)
+        return self._cache[name]
+
+
+def columns_ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
