@@ -14,8 +14,9 @@ from staylens.schemas import MONEY_TYPE
 
 
 def _number(c: Column) -> Column:
-    """Text as a double.  A plain cast also reads '3d', '90f' and 'inf', so the last character must not be a letter."""
-    return F.when(F.substring(c, -1, 1) <= "9", c.try_cast("double"))
+    """Text as a double.  A plain cast also reads '3d', '90f', 'inf' and '0x1p3', so the last character must not be a letter,
+    and none an x."""
+    return F.when((F.substring(c, -1, 1) <= "9") & ~F.contains(F.lower(c), F.lit("x")), c.try_cast("double"))
 
 
 def parse_percent(c: Column) -> Column:
@@ -74,3 +75,9 @@ def clean_name(c: Column) -> Column:
 def count_items(c: Column) -> Column:
     """Items of a '{a,"b c"}' list: one more than the number of commas, quotes ignored; '{}' counts 1."""
     return F.when(c.isNotNull(), F.size(F.split(c, ",")))
+
+
+def parse_list(c: Column) -> Column:
+    """The items of a '{a,"b, c"}' list: an item in double quotes may hold commas; outer white space and empty items go."""
+    items = F.regexp_extract_all(F.regexp_replace(c, r"^\s*\{|\}\s*$", ""), F.lit(r'\s*"[^"]*"\s*|[^,]+'), F.lit(0))
+    return F.array_remove(F.transform(items, lambda item: strip_spaces(F.btrim(strip_spaces(item), F.lit('"')))), "")

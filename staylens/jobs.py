@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import cleaning, comparables, gold_model, gold_releases, gold_reports, ingest, profiling, silver_reports, statistics, validation
-from staylens.session import scratch_path
+from staylens.plans import cleaning, comparables, fact_repair, gold_model, gold_releases, gold_reports, ingest, profiling, raw_reports, silver_reports, statistics, validation
+from staylens.session import materialize, scratch_path
 from staylens.sources import sinks
 from staylens.sources.tables import Tables
 from staylens.streaming import listings as streaming
@@ -173,6 +173,12 @@ def nearest_comparables(spark: SparkSession, folder: str) -> DataFrame:
     return comparables.nearest_comparables(Tables(spark, folder))
 
 
+def gold_fact_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound facts; the quarantine and the rows removed per rule are written and shown beside them."""
+    paths = fact_repair.publish_repaired_facts(Tables(spark, folder), "staylens_gold_repaired", scratch_path(spark, "gold-repair"))
+    return spark.read.parquet(paths["fact_ocorrencias"])
+
+
 def property_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return gold_reports.property_price_changes(Tables(spark, folder))
 
@@ -367,6 +373,23 @@ def review_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.review_coverage(_silver(spark, folder))
 
 
+# Raw reports
+
+def supply_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.supply_turnover(_raw(spark, folder))
+
+
+def amenity_premium(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.amenity_premium(_raw(spark, folder))
+
+
+def property_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit per listing; the number of listings per status is written and shown beside it."""
+    audit = materialize(raw_reports.property_key_audit(_raw(spark, folder)), "key-audit")
+    sinks.publish_layer(spark, "staylens_audits", scratch_path(spark, "audits"), {"property_key_status": raw_reports.key_status_counts(audit)}, reset=False)
+    return audit
+
+
 # Validation
 
 def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
