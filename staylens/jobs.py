@@ -9,6 +9,8 @@ state, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import cleaning, comparables, fact_repair, gold_model, gold_releases, gold_reports, ingest, profiling, raw_reports, silver_reports, statistics, validation
@@ -203,9 +205,10 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_month_partition(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     root = scratch_path(spark, "bronze-refresh")
-    if not spark.catalog.tableExists("staylens_bronze.bronze"):  # else earlier refreshes of other months would be lost
-        ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), "staylens_bronze", root, csv_export=False)
-    refreshed = ingest.apply_month_refresh(spark, raw, "staylens_bronze.bronze", root)
+    database = f"staylens_bronze_{zlib.crc32(folder.encode()):08x}"  # a table for each source, which keeps its refreshes of other months
+    if not spark.catalog.tableExists(f"{database}.bronze"):
+        ingest.publish_bronze(spark, ingest.ingest_monthly_snapshots(raw), database, root, csv_export=False)
+    refreshed = ingest.apply_month_refresh(spark, raw, f"{database}.bronze", root)
     return refreshed.select(*ingest.refresh_month_partition(raw).columns)
 
 
@@ -235,9 +238,9 @@ def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_outliers_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The surviving rows; the fences and removed rows of each step are written as a table of their own."""
+    """The surviving rows; the fences and removed rows of each step are written and shown as staylens_audits.outlier_steps."""
     rows, steps = cleaning.remove_outliers_in_order(_silver(spark, folder))
-    sinks.write_parquet(cleaning.outlier_steps(spark, steps), scratch_path(spark, "outlier-steps"))
+    sinks.publish_layer(spark, "staylens_audits", scratch_path(spark, "outlier-steps"), {"outlier_steps": cleaning.outlier_steps(spark, steps)}, reset=False)
     return rows
 
 

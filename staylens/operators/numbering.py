@@ -32,3 +32,13 @@ def dense_number(df: DataFrame, order_cols: list[str], name: str) -> DataFrame:
     local = F.col("_pos").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     return (placed.join(F.broadcast(offsets), "_range")  # one row for each range, so as many as shuffle partitions
             .select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_before") + local + 1).alias(name)))
+
+
+def rank_within(df: DataFrame, group: list[str], order_cols: list[str], name: str) -> DataFrame:
+    """Add ``name`` = 1, 2, 3, ... inside each ``group``, following ``order_cols`` ascending.
+
+    A window would sort a whole group in one task.  Here the table is numbered as one, and each group's first number taken
+    off, so a group may hold nearly all rows."""
+    numbered = dense_number(df, [*group, *order_cols], name)
+    before = numbered.groupBy(*group).agg((F.min(name) - 1).alias("_before"))
+    return numbered.join(before, group).withColumn(name, F.col(name) - F.col("_before")).drop("_before")

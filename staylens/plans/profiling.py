@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from staylens.functions.missing import MISSING_MARKERS, is_missing
 from staylens.functions.numeric import exact_div, pct, round_dbl, round_dec
 from staylens.functions.parsing import parse_money
+from staylens.operators.numbering import rank_within
 from staylens.operators.quantiles import column_quantiles, quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -249,11 +250,11 @@ def category_frequencies(raw: DataFrame, columns: list[str] = CATEGORY_COLUMNS)
     values = (raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
               .unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull()))
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    per_column = Window.partitionBy("column_name")
-    rank = F.row_number().over(per_column.orderBy(F.desc("count"), F.asc("value")))
-    return counts.select("column_name", "value", "count",
-                         pct(F.col("count"), F.sum("count").over(per_column)).alias("share_pct"),
-                         rank.cast("int").alias("rank"), F.count(F.lit(1)).over(per_column).alias("distinct_values"))
+    ranked = rank_within(counts.withColumn("_order", -F.col("count")), ["column_name"], ["_order", "value"], "rank")
+    totals = ranked.groupBy("column_name").agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("distinct_values"))
+    return ranked.join(F.broadcast(totals), "column_name").select(  # a row for each column
+        "column_name", "value", "count", pct(F.col("count"), F.col("total")).alias("share_pct"),
+        F.col("rank").cast("int").alias("rank"), "distinct_values")
 
 
 CATEGORY_FREQUENCIES_SQL = " UNION ALL ".join(

@@ -330,7 +330,7 @@ def price_model_fit(silver: DataFrame, features: list[str] = MODEL_FEATURES, lab
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = s[f"x{i}_{j}"]
     xty = np.array([s[f"y{i}"] for i in range(k)])
-    if np.linalg.matrix_rank(xtx) < k:
+    if np.linalg.matrix_rank(xtx / s["n"], tol=1e-9) < k:  # mean products of scaled features, so the same limit fits any size
         return empty
     beta = np.linalg.solve(xtx, xty)
     fitted = sum(cols[i] * F.lit(float(beta[i])) for i in range(k))

@@ -47,7 +47,7 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str, bronze_path: str, c
         writer.trigger(availableNow=True).start(bronze_path).awaitTermination()
     else:
         writer.start(bronze_path)
-    return spark.read.parquet(bronze_path)
+    return spark.read.schema(rows.schema).parquet(bronze_path)  # there may be no rows yet to tell the columns from
 
 
 STREAM_SNAPSHOT_INGEST_SQL = (f"SELECT *, 2019 AS ano, {_month_sql()} AS mes FROM listing_snapshots "
