@@ -3,7 +3,8 @@
 Every run of two consecutive words of a document is joined with the places where it stands in a phrase.  A hit lies
 on the diagonal "place in the document minus place in the phrase"; a complete copy of a phrase has all its hits on
 one diagonal.  Copies with words put in or left out continue on a neighbouring diagonal, so close diagonals are
-merged, and the merged span counts if it holds enough of the phrase.
+merged.  A merged span is then verified by the distinct places of the phrase that it covers, so words that repeat prove
+no more than once.
 
 Odd input: null text counts as empty; documents without hits are reported too; rows that repeat both id and text are
 scanned together and reported each; an empty table gives an empty result.
@@ -24,6 +25,13 @@ LOOSE_PHRASES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-2.0",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution license": "cc-by",
     "this work is licensed under the gnu general public license version 3": "gpl",
@@ -61,14 +69,14 @@ def scan_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose:
 
     document = ["doc_id", "_text", "n_words"]
     diagonals = hits.groupBy(*document, "phrase", "label", "is_exact", "pairs", (F.col("_at") - F.col("at")).alias("diagonal")).agg(
-        F.count_distinct("_at").alias("votes"), F.count_if(F.col("_at") == -1).alias("rows"), F.min("_at").alias("first"), (F.max("_at") + 1).alias("last"))
+        F.collect_set("at").alias("places"), F.count_if(F.col("_at") == -1).alias("rows"), F.min("_at").alias("first"), (F.max("_at") + 1).alias("last"))
 
     near = Window.partitionBy("doc_id", "_text", "phrase").orderBy("first", "diagonal")
     new = F.coalesce(F.col("is_exact") | (F.abs(F.col("diagonal") - F.lag("diagonal").over(near)) > max_shift)
                      | (F.col("first") > F.lag("last").over(near) + max_shift), F.lit(True))
     spans = diagonals.withColumn("_new", new.cast("int")).withColumn("_span", F.sum("_new").over(near))
     spans = spans.groupBy(*document, "phrase", "label", "is_exact", "pairs", "_span").agg(
-        F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("share"), F.min("first").alias("first"), F.max("last").alias("last"),
+        (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("pairs")).alias("share"), F.min("first").alias("first"), F.max("last").alias("last"),
         F.sum("rows").alias("rows"))
 
     good = F.col("label").isNotNull() & (F.col("share") >= F.when(F.col("is_exact"), 1.0).otherwise(min_share))
