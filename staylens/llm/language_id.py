@@ -28,10 +28,14 @@ from staylens.session import materialize
 
 ORDER = 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and number signs such as ½ and ²
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 def _padded(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Code points of the lower-cased words, each after ``ORDER - 1`` spaces and before one, and each word's length."""
     text = "".join(" " * (ORDER - 1) + w + " " for w in words)
@@ -190,7 +194,7 @@ def identify(docs: DataFrame, training: Column, per_language: int = 300) -> Data
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.slice(at, 1000)
-                known = np.array([bool(t and _LETTER.search(t)) for t in rows["text"].to_pylist()]) & (m is not None)
+                known = np.array([has_letter(t or "") for t in rows["text"].to_pylist()]) & (m is not None)
                 names, score, rejected = np.full(len(rows), UNKNOWN, object), np.zeros(len(rows)), ~known
                 if known.any():
                     bits = m.entropies(rows["text"].filter(pa.array(known)))
