@@ -3,7 +3,7 @@
 A budget of tokens is shared among the branches of each node by weight.  A branch that holds too little gives all it
 has, and what it leaves open is shared among its siblings; only what a whole node can't fill goes to its ancestors'
 other branches.  Each leaf then takes documents in a seeded random order until its budget is full, in several epochs
-if that is allowed.
+if that is allowed.  A whole epoch takes every document, so the order only decides what the last epoch takes.
 
 Odd input: null and empty names share one branch; null or empty text has no tokens and is never taken; rows that
 repeat id and text are taken together; branches without a weight get ``default_weight``; an empty table gives an
@@ -12,6 +12,7 @@ empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,15 +38,21 @@ def share_budget(leaves: DataFrame, path: list[str], weights: Mapping[str, float
     """``leaves`` (the path columns and ``capacity``) plus ``budget``, the tokens that each leaf shall give.
 
     ``weights`` maps names of branches, at any level, to their weight among their siblings.  In order of capacity
-    by weight, the first branches of a node fill up; the others share what is left by weight.
+    by weight, the first branches of a node fill up; the others share what is left by weight.  What lies under a branch
+    of weight 0 gets nothing, and doesn't count as held by the branches above it.
     """
     leaves = leaves.withColumn("budget", F.lit(float(budget)))
     pairs = F.create_map(*(F.lit(x) for name, w in weights.items() for x in (name, float(w)))) if weights else None
+
+    def weight_of(name: str) -> Column:
+        given = F.lit(None) if pairs is None else F.try_element_at(pairs, F.col(name))
+        return F.coalesce(given, F.lit(float(default_weight)))
+
+    usable = F.when(F.least(*map(weight_of, path), F.lit(math.inf)) > 0, F.col("capacity")).otherwise(0)
     for depth, name in enumerate(path):
         parent, branch = path[:depth], path[:depth + 1]
-        weight = F.lit(default_weight) if pairs is None else F.coalesce(F.try_element_at(pairs, F.col(name)), F.lit(default_weight))
-        nodes = leaves.groupBy(*branch).agg(F.sum("capacity").cast("double").alias("_holds"), F.max("budget").alias("_given"))
-        nodes = nodes.withColumn("_weight", weight.cast("double")).where("_weight > 0")
+        nodes = leaves.groupBy(*branch).agg(F.sum(usable).cast("double").alias("_holds"), F.max("budget").alias("_given"))
+        nodes = nodes.withColumn("_weight", weight_of(name)).where("_weight > 0")
         siblings = Window.partitionBy(*parent or [F.lit(0)]).orderBy(F.col("_holds") / F.col("_weight"), name)
         filled = F.coalesce(F.sum("_holds").over(siblings.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         others = F.sum("_weight").over(siblings.rowsBetween(Window.currentRow, Window.unboundedFollowing))
