@@ -34,6 +34,8 @@ BANDS, DRAWS = 16, 4
 #: A shingle's document frequency counts from this share on; below it all shingles have the same, highest weight.
 #: It is high, so that a large group of near copies doesn't lose the weight of what its texts share.
 COMMON_SHARE = 0.2
+#: Document frequencies are counted in a table of this many bits' cells, which is added up in parts.
+SHARE_BITS, SHARE_PARTS = 18, 64
 ROWS = 1000
 HASH_BITS = 44
 _MASK = np.uint64((1 << HASH_BITS) - 1)
@@ -69,30 +71,42 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys[first] >> np.uint64(HASH_BITS)).astype(np.int64), keys[first] & _MASK, np.diff(np.append(first, len(keys)))
 
 
-def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that at least ``COMMON_SHARE`` of the texts hold, sorted by hash, with their share of the texts.
+def shingle_shares(texts: DataFrame) -> np.ndarray:
+    """The share of all texts that hold a shingle of each cell; a shingle's cell is the start of its hash.
 
-    Such a shingle is as common in at least one block of texts, so each block reports only its own common ones."""
+    Each task counts into a table of fixed size, and the tables are added up part by part.  Counts are exact sums, so they
+    don't depend on how texts are dealt.  What a cell's other shingles add on average is taken off."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = np.zeros(1 << SHARE_BITS, np.int64), 0
         for batch in batches:
-            found, times = np.unique(np.concatenate([shingles(batch["text"].slice(i, ROWS))[1] for i in range(0, len(batch), ROWS)] or [np.zeros(0, np.uint64)]), return_counts=True)
-            common = times >= max(2, COMMON_SHARE * len(batch))
-            yield pa.record_batch({"shingle": found[common].astype(np.int64), "n": times[common], "size": np.full(common.sum(), len(batch))})
+            size += len(batch)
+            for at in range(0, len(batch), ROWS):
+                hashes = shingles(batch["text"].slice(at, ROWS))[1]
+                counts += np.bincount(_cell(hashes), minlength=len(counts))
+        if size:
+            parts = counts.reshape(SHARE_PARTS, -1)
+            yield pa.record_batch({"part": np.arange(SHARE_PARTS), "counts": [p.tobytes() for p in parts], "size": np.full(SHARE_PARTS, size)})
+
+    def add(tables: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in tables["counts"])
+        return pa.table({"part": tables["part"][:1], "counts": [total.tobytes()], "size": [sum(tables["size"].to_pylist())]})
+
+    columns = "part long, counts binary, size long"
+    parts = texts.select("text").mapInArrow(count, columns).groupBy("part").applyInArrow(add, columns).orderBy("part").collect()
+    if not parts:
+        return np.zeros(1 << SHARE_BITS)
+    counts = np.concatenate([np.frombuffer(p["counts"], np.int64) for p in parts])
+    return np.maximum(counts - counts.mean(), 0) / parts[0]["size"]
+
 
-    total = docs.count()
-    rows = docs.select("text").mapInArrow(count, "shingle long, n long, size long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = rows.where(F.col("n") >= max(2.0, COMMON_SHARE * total)).orderBy("shingle").toArrow()
-    return rows["shingle"].to_numpy().astype(np.uint64), rows["n"].to_numpy() / max(total, 1)
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(HASH_BITS - SHARE_BITS)).astype(np.int64)
 
 
-def weigh(hashes: np.ndarray, times: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def weigh(hashes: np.ndarray, times: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Occurrences times inverse document frequency."""
-    share = np.full(len(hashes), COMMON_SHARE)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], hashes), len(common[0]) - 1)
-        share = np.where(common[0][at] == hashes, common[1][at], share)
-    return times * np.log1p(1 / share)
+    return times * np.log1p(1 / np.maximum(shares[_cell(hashes)], COMMON_SHARE))
 
 
 @lru_cache(maxsize=64)
@@ -154,7 +168,7 @@ def _text_classes(docs: DataFrame, threshold: float) -> tuple[DataFrame, DataFra
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("key", _text_key(F.col("text")))
-    common = context.broadcast(common_shingles(texts))
+    common = context.broadcast(shingle_shares(texts))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,8 +280,9 @@ def _close_pairs(texts: DataFrame, weights: DataFrame, threshold: float) -> Data
     rows = materialize(rows.where(F.col("left") >= threshold * F.col("total")).select("shingle", "key", "label", "total", "left"), "first-shingles")
 
     # two texts with different labels can't both have a shingle's main label, so one side goes without it
-    main = rows.groupBy("shingle", "label").count().groupBy("shingle").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    others = rows.join(main, "shingle").where("label != main").drop("main")
+    main = rows.groupBy("shingle", "label").count().groupBy("shingle").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.sum("count").alias("_n"))
+    others = join_groups(rows, materialize(main, "main-labels"), "shingle", "_n").drop("_n").where("label != main").drop("main")
     a, b = others.alias("a"), rows.alias("b")
     needed = threshold / (1 + threshold) * (F.col("a.total") + F.col("b.total"))
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label")) & (F.least("a.left", "b.left") >= needed))
