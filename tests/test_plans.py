@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from staylens.plans import comparables
 from staylens.plans import gold_reports as g
+from staylens.plans import raw_reports as r
 from staylens.plans import silver_reports as s
 
 GOLD = [g.top_superhosts, g.superhost_comparison, g.host_concentration, g.price_distribution, g.fee_analysis,
@@ -21,18 +23,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", GOLD, ids=[r.__name__ for r in GOLD])
+@pytest.mark.parametrize("report", GOLD, ids=[f.__name__ for f in GOLD])
 def test_gold_report_plans(report, tables):
     plan = _plan(report(tables))
     assert not [f for f in FORBIDDEN if f in plan]
 
 
-@pytest.mark.parametrize("report", SILVER, ids=[r.__name__ for r in SILVER])
+@pytest.mark.parametrize("report", SILVER, ids=[f.__name__ for f in SILVER])
 def test_silver_report_plans(report, tables):
     plan = _plan(report(tables.listing_months))
     assert not [f for f in FORBIDDEN if f in plan]
 
 
+def test_nearest_comparables_make_no_pairs_of_whole_groups(tables):
+    plan = _plan(comparables.nearest_comparables(tables))
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
+@pytest.mark.parametrize("report", [r.supply_turnover, r.amenity_premium, r.property_key_audit], ids=lambda f: f.__name__)
+def test_raw_report_plans(report, tables):
+    plan = _plan(report(tables.listing_snapshots))
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
 def test_filters_and_columns_reach_the_scan(tables):
     plan = _plan(g.price_distribution(tables))
     assert "GreaterThan(price,0.00)" in plan
