@@ -211,7 +211,7 @@ def build_gold_star(spark: SparkSession, silver: DataFrame, database: str, root:
 
     base = f"{root}/{run_id or sinks.new_run_id()}"
     gold = write_gold_star(spark, silver, base)
-    integrity = gold_integrity_report(gold)
+    integrity = materialize(gold_integrity_report(gold), "key-checks")
     if verify:
         require_sound_keys(integrity)
     reuse = property_reuse_ratio(gold)
