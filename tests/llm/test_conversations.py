@@ -8,7 +8,6 @@ import re
 from functools import lru_cache
 
 import pytest
-from pyspark.sql import functions as F
 
 from staylens.llm import chat_format, conversation_repair, queries, turns
 
