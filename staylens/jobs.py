@@ -13,7 +13,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import cleaning, comparables, fact_repair, gold_model, gold_releases, gold_reports, ingest, profiling, raw_reports, silver_reports, statistics, validation
+from staylens.plans import cleaning, comparables, fact_repair, gold_model, gold_releases, gold_reports, ingest, listing_history, profiling, raw_reports, silver_loads, silver_reports, statistics, validation
 from staylens.session import materialize, scratch_path
 from staylens.sources import sinks
 from staylens.sources.tables import Tables
@@ -212,6 +212,25 @@ def refresh_month_partition(spark: SparkSession, folder: str) -> DataFrame:
     return refreshed.select(*ingest.refresh_month_partition(raw).columns)
 
 
+def silver_month_append(spark: SparkSession, folder: str) -> DataFrame:
+    database = f"staylens_silver_{zlib.crc32(folder.encode()):08x}"  # a table for each source, which keeps its other months
+    return silver_loads.load_month(spark, _raw(spark, folder), database, scratch_path(spark, "silver-month"))
+
+
+def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    return silver_loads.cleaning_loss_report(_raw(spark, folder))
+
+
+def published_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    months = listing_history.monthly_terms(_raw(spark, folder))
+    paths = listing_history.publish_listing_history(spark, months, "staylens_history", scratch_path(spark, "listing-history"))
+    return spark.read.parquet(paths["listing_history"])
+
+
+def income_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_history.income_estimates(_raw(spark, folder))
+
+
 def stream_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     base = scratch_path(spark, "monthly-kpis")
     return streaming.stream_monthly_kpis(spark, folder, f"{base}/published", f"{base}/checkpoint")

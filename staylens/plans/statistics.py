@@ -8,9 +8,12 @@ map-side.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,63 +184,59 @@ def _pairs(cols: list[str]) -> list[tuple[str, str]]:
     return [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
 
 
-def pearson(x, y):
-    """Pearson r over rows where both are present; null for fewer than two rows or a constant side.
-
-    Built from the co-moment sums, so a constant column gives a null quotient
-    instead of a division error under ANSI mode.
-    """
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(F.regr_count(y, x) >= 2, r)
-
-
-def _self_r(x):
-    """1 on the diagonal unless the column has fewer than two values or is constant."""
-    return F.when((F.count(x) >= 2) & (F.var_samp(x) > 0), F.lit(1.0))
-
-
-PAIRS_PER_PASS = 32
+def _pair_sums(silver: DataFrame, cols: list[str], centres: list[float]) -> dict[tuple[str, str], tuple]:
+    """Sums for every ordered pair (a, b) in one pass: rows with both values, and over these rows the sum, sum of squares,
+    least and greatest value of a, and the sum of products.  Values are taken relative to ``centres``."""
+    names = ("n", "total", "squares", "products", "least", "most")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(cols)
+        sums, least, most = np.zeros((4, k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            there = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x = np.column_stack([c.fill_null(0.0).to_numpy(zero_copy_only=False) for c in batch.columns]) - centres
+            x[~there] = 0.0
+            flags = there.astype(float)
+            sums += flags.T @ flags, x.T @ flags, (x * x).T @ flags, x.T @ x
+            for j in range(k):
+                both = there & there[:, [j]]
+                least[:, j] = np.minimum(least[:, j], np.where(both, x, np.inf).min(axis=0))
+                most[:, j] = np.maximum(most[:, j], np.where(both, x, -np.inf).max(axis=0))
+        a, b = np.indices((k, k))
+        values = dict(zip(names, (m.ravel() for m in (*sums, least, most))))
+        yield pa.record_batch({"a": a.ravel(), "b": b.ravel(), **values})
+
+    parts = silver.select(*[F.col(c).cast("double").alias(c) for c in cols]).mapInArrow(
+        add_up, "a long, b long, " + ", ".join(f"{n} double" for n in names))
+    merge = {"least": F.min, "most": F.max}
+    found = parts.groupBy("a", "b").agg(*[merge.get(n, F.sum)(n).alias(n) for n in names]).collect()
+    return {(cols[r["a"]], cols[r["b"]]): tuple(r[n] for n in names) for r in found}
 
 
 def _pair_r(silver: DataFrame, cols: list[str], pairs: list[tuple[str, str]]) -> dict[tuple[str, str], float | None]:
-    """r for each pair, computed on the cluster; returns one number per pair (the matrix, not the data).
+    """Pearson r for each pair over the rows where both are present; null for fewer than two rows or a constant side.
 
-    Columns without nulls go through ``pyspark.ml.stat.Correlation``, which
-    tree-aggregates the Gramian of the assembled vectors in one pass (k² work
-    per row, no per-pair generated code).  Pairs that touch a column with
-    nulls use pairwise-complete co-moments in passes of ``PAIRS_PER_PASS``.
-    A constant column has no correlation (null).
+    One aggregate finds the columns' means, and one more pass adds up every pair's products of distances from them,
+    with or without nulls.  Only sums leave the executors, one row for each pair of columns.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    d = {c: silver[c].cast("double") for c in cols}
-    counts = silver.agg(F.count(F.lit(1)).alias("_n"),
-                        *[F.array(F.count(d[c]), F.min(d[c]), F.max(d[c])).alias(c) for c in cols]).first()
-    n = counts["_n"]
-    dense = [c for c in cols if counts[c][0] == n and n > 0]
-    constant = {c for c in cols if counts[c][1] is not None and counts[c][1] == counts[c][2]}
-    out: dict[tuple[str, str], float | None] = {p: None for p in pairs if p[0] in constant or p[1] in constant}
-    fast = [p for p in pairs if p[0] in dense and p[1] in dense and p not in out]
-    if fast and n >= 2:
-        used = sorted({c for p in fast for c in p}, key=cols.index)
-        vectors = VectorAssembler(inputCols=used, outputCol="_v").transform(
-            silver.select(*[F.col(c).cast("double").alias(c) for c in used]))
-        matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
-        idx = {c: i for i, c in enumerate(used)}
-        for a, b in fast:
-            v = float(matrix[idx[a], idx[b]])
-            out[(a, b)] = None if v != v else (1.0 if a == b else max(-1.0, min(1.0, v)))
-    else:
-        out.update({p: None for p in fast})
-    slow = [p for p in pairs if p not in out]
-    for start in range(0, len(slow), PAIRS_PER_PASS):
-        chunk = slow[start:start + PAIRS_PER_PASS]
-        row = silver.agg(*[(_self_r(d[a]) if a == b else pearson(d[a], d[b])).alias(f"p{j}")
-                           for j, (a, b) in enumerate(chunk)]).first()
-        for j, pair in enumerate(chunk):
-            out[pair] = row[f"p{j}"]
-    return out
+    means = silver.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first() if cols else {}
+    sums = _pair_sums(silver, cols, [means[c] or 0.0 for c in cols]) if cols else {}
+
+    def r(a: str, b: str) -> float | None:
+        if (a, b) not in sums:
+            return None
+        (n, total_a, squares_a, products, *range_a), (_, total_b, squares_b, _, *range_b) = sums[a, b], sums[b, a]
+        if n < 2 or range_a[0] == range_a[1] or range_b[0] == range_b[1]:
+            return None
+        if a == b:
+            return 1.0
+        spread = (squares_a - total_a ** 2 / n) * (squares_b - total_b ** 2 / n)
+        value = (products - total_a * total_b / n) / spread ** 0.5 if spread > 0 else math.nan
+        return None if math.isnan(value) else max(-1.0, min(1.0, value))
+
+    return {(a, b): r(a, b) for a, b in pairs}
 
 
 def correlation_matrix(silver: DataFrame, exclude: tuple[str, ...] = ("row_id",), only: str | list[str] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.numeric import dec_mean, round_dec
+from staylens.functions.numeric import round_dec
 from staylens.plans.ingest import _month_sql, _rule_sql
 from staylens.sources.snapshots import with_period
 
@@ -54,49 +54,41 @@ STREAM_SNAPSHOT_INGEST_SQL = (f"SELECT *, 2019 AS ano, {_month_sql()} AS mes FRO
                               f"WHERE {_rule_sql()}")
 
 
-def _publish_epoch(name: str, out: str):
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        # a batch that is run again after a stop has to be read in full, so each attempt writes a folder of its own
-        batch.write.parquet(f"{out}/{name}/epoch={epoch_id:012d}/attempt={uuid.uuid4().hex}")
-    return publish
+KPI_COLUMNS = "ano int, mes int, rows long, listings long, priced_rows long, mean_price double"
 
 
-def _latest_epoch(spark: SparkSession, path: str) -> DataFrame:
-    published = spark.read.parquet(path)
-    last = published.agg(F.max(F.struct("epoch", F.col("attempt").cast("string"))).alias("last")).first()["last"]
-    if last is None:
-        return published.drop("epoch", "attempt")
-    return published.where((F.col("epoch") == last[0]) & (F.col("attempt").cast("string") == last[1])).drop("epoch", "attempt")
+def latest_monthly_kpis(spark: SparkSession, out: str) -> DataFrame:
+    """The monthly table that the last finished batch published."""
+    published = spark.read.schema(f"{KPI_COLUMNS}, epoch long, attempt string").parquet(out)
+    last = published.agg(F.max(F.struct("epoch", "attempt")).alias("last")).first()["last"]
+    latest = published if last is None else published.where((F.col("epoch") == last[0]) & (F.col("attempt") == last[1]))
+    return latest.drop("epoch", "attempt").orderBy("ano", "mes")
 
 
 def stream_monthly_kpis(spark: SparkSession, folder: str, out: str, checkpoint: str, year: int = 2019,
-                        table: str = "listing_snapshots") -> DataFrame:
+                        table: str = "listing_snapshots", files_per_batch: int | None = None) -> DataFrame:
     """Running per-month rows, distinct listings, priced rows and mean asking price over the streamed rows.
 
-    Two stateful queries share the source: per-month totals (count, priced
-    count, exact price sum) and per-month distinct listings (deduplicated
-    (month, id) pairs, then counted).  After each batch each query publishes
-    its complete, small result into a folder of its own; a replayed epoch
-    adds another with the same rows.  The result joins the
-    latest published epoch of both.
+    One query keeps all four.  Every row counts for its month's totals, and the first row of a listing in a month also
+    counts as a listing, so both add up in the same aggregate.  Each batch publishes the whole monthly table as one
+    file, which readers see complete or not at all; a batch that is run again after a stop publishes the same rows.
     """
-    rows = with_period(read_stream(spark, folder, table), year)
+    rows = with_period(read_stream(spark, folder, table, files_per_batch), year)
     price = F.translate(F.col("price"), "$,", "").try_cast("decimal(38,10)")
-    totals = rows.groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("rows"), F.count(price).alias("priced_rows"),
-                                           F.sum(price).alias("price_sum"))
-    listings = (rows.select("ano", "mes", "id").dropDuplicates(["ano", "mes", "id"])
-                .groupBy("ano", "mes").agg(F.count(F.lit(1)).alias("listings")))
-    for name, frame in [("totals", totals), ("listings", listings)]:
-        (frame.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/{name}")
-         .foreachBatch(_publish_epoch(name, out)).trigger(availableNow=True).start().awaitTermination())
-    t = _latest_epoch(spark, f"{out}/totals")
-    n = _latest_epoch(spark, f"{out}/listings")
-    mean = round_dec(F.try_divide(F.col("price_sum"), F.col("priced_rows")))
-    return (t.join(n, ["ano", "mes"], "left")
-            .select(F.col("ano").cast("int").alias("ano"), F.col("mes").cast("int").alias("mes"), "rows",
-                    F.coalesce(F.col("listings"), F.lit(0)).cast("long").alias("listings"), "priced_rows",
-                    mean.alias("mean_price"))
-            .orderBy("ano", "mes"))
+    seen = rows.select("ano", "mes", F.lit(1).alias("row"), price.alias("price"), F.lit(0).alias("listing"))
+    first = rows.select("ano", "mes", "id").dropDuplicates().select(
+        "ano", "mes", F.lit(0).alias("row"), F.lit(None).cast("decimal(38,10)").alias("price"), F.lit(1).alias("listing"))
+    months = seen.union(first).groupBy("ano", "mes").agg(
+        F.sum("row").alias("rows"), F.sum("listing").alias("listings"), F.count("price").alias("priced_rows"),
+        round_dec(F.try_divide(F.sum("price"), F.count("price"))).alias("mean_price"))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        typed = batch.select(F.col("ano").cast("int").alias("ano"), F.col("mes").cast("int").alias("mes"), "rows", "listings", "priced_rows", "mean_price")
+        typed.coalesce(1).write.parquet(f"{out}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+
+    (months.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+     .foreachBatch(publish).trigger(availableNow=True).start().awaitTermination())
+    return latest_monthly_kpis(spark, out)
 
 
 STREAM_MONTHLY_KPIS_SQL = f"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from staylens.plans import comparables
+from staylens.plans import listing_history as h
 from staylens.plans import gold_reports as g
 from staylens.plans import raw_reports as r
 from staylens.plans import silver_reports as s
@@ -40,7 +41,7 @@ def test_nearest_comparables_make_no_pairs_of_whole_groups(tables):
     assert not [f for f in FORBIDDEN if f in plan]
 
 
-@pytest.mark.parametrize("report", [r.supply_turnover, r.amenity_premium, r.property_key_audit], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("report", [r.supply_turnover, r.amenity_premium, r.property_key_audit, h.monthly_terms, h.income_estimates], ids=lambda f: f.__name__)
 def test_raw_report_plans(report, tables):
     plan = _plan(report(tables.listing_snapshots))
     assert not [f for f in FORBIDDEN if f in plan]
