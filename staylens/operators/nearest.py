@@ -1,10 +1,11 @@
 """Exact nearest neighbours on the globe, within groups of any size.
 
-Points lie in cubic cells whose side doubles from level to level, from 8 m until one cell holds the Earth.  Sorted by a
-code that interleaves the bits of their three coordinates, the points of a cell follow each other on every level.  So a
-point's code and that of the point ``k`` places on tell which cell holds both, and the smallest such cell around a point
-holds its ``k`` nearest at no more than the cell's diagonal.  Cells of twice that side, next to the point's own, hold
-all that can be as near.  The search widens only where points are sparse, and needs a single join on cells.
+Sorted by a code that interleaves the bits of their three coordinates, points that follow each other are mostly close.
+The distances to those just before and after a point bound how far its ``k`` nearest can be, whichever points these are.
+So the search covers little more than the circle that holds the answer, be it in a tower or on a lonely hill.
+
+Points lie in cubic cells whose side doubles from level to level, from 8 m until one cell holds the Earth.  Each point
+searches the level on which its circle touches two cells along an axis at most, and needs a single join on cells.
 
 Numbering and joins use keys with few rows each, whatever the size of a group.  Of points in one place only the
 ``k`` + 1 with the smallest ids can be anybody's neighbours, so an apartment tower costs no more than a house.
@@ -51,20 +52,9 @@ def nearest(points: DataFrame, k: int, group: list[str]) -> DataFrame:
     code = _spread(cells[0]).bitwiseOR(F.shiftleft(_spread(cells[1]), 1)).bitwiseOR(F.shiftleft(_spread(cells[2]), 2))
     ordered = materialize(dense_number(placed.withColumn("code", code), [*group, "code", "id"], "n"), "ordered-points")
 
-    # the smallest cell that holds each run of k + 1 points, and for each point the smallest of those that it is in
-    ends = ordered.select((F.col("n") - k).alias("n"), *(F.col(c).alias(f"_{c}") for c in [*group, "code"]))
-    same = [F.col(c) == F.col(f"_{c}") for c in group]
-    apart = F.col("code").bitwiseXOR(F.col("_code"))
-    level = F.when(apart == 0, 0).otherwise(F.ceil(F.length(F.bin(apart)) / 3)).cast("int")
-    runs = ordered.select("n", *group, "code").join(ends, "n")
-    for condition in same:
-        runs = runs.where(condition)
-    runs = runs.select(F.explode(F.sequence("n", F.col("n") + k)).alias("n"), level.alias("level")).groupBy("n").agg(F.min("level").alias("level"))
-    seekers = materialize(ordered.join(runs, "n", "left").withColumn("level", F.coalesce("level", F.lit(LEVELS))), "seekers")
-
-    searched = F.least(F.col("level") + 1, F.lit(LEVELS))
-    around = _cells_around(seekers.withColumns({"reach": math.sqrt(3) * CELL * F.pow(2.0, "level") + 1, "level": searched}), list(place))
-    levels = [r[0] for r in seekers.select(searched).distinct().collect()]  # 22 at most
+    seekers = materialize(_with_reach(ordered, k, group, list(place)), "seekers")
+    around = _cells_around(seekers, list(place))
+    levels = [r[0] for r in seekers.select("level").distinct().collect()]  # 22 at most
     first = Window.partitionBy(*group, "x", "y", "z").orderBy("id")
     targets = ordered.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= k + 1)
     targets = targets.withColumn("level", F.explode(F.array(*map(F.lit, levels)) if levels else F.array().cast("array<int>")))
@@ -79,6 +69,23 @@ def nearest(points: DataFrame, k: int, group: list[str]) -> DataFrame:
     return pairs.withColumn("_rank", F.row_number().over(closest)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def _with_reach(ordered: DataFrame, k: int, group: list[str], axes: list[str]) -> DataFrame:
+    """Adds ``reach``, the distance within which a point has ``k`` others of its group, and the ``level`` to search.
+
+    Neighbours in order are looked up in blocks of consecutive numbers.  A second set of blocks, half a block on, serves
+    points that the border of a block or group cuts off, so only points of groups with fewer others have no reach."""
+    half = 16 * (k + 1)
+    for blocks, shift in (("_near", 0), ("_near_shifted", half)):
+        block = F.floor((F.col("n") + shift) / (2 * half))
+        run = Window.partitionBy(*group, block).orderBy("n").rowsBetween(-k, k)
+        distances = F.transform(F.collect_list(F.struct(*axes)).over(run), lambda p: sum((p[a] - F.col(a)) ** 2 for a in axes))
+        ordered = ordered.withColumn(blocks, F.sqrt(F.get(F.array_sort(distances), F.lit(k))))  # the first is the point itself
+    reach = F.least("_near", "_near_shifted") + 1  # whole metres decide, so a tie can be a little farther
+    level = F.ceil(F.log2(2 * reach / CELL)).cast("int")
+    level = F.when(reach.isNull(), LEVELS).otherwise(F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS)))
+    return ordered.withColumns({"reach": reach, "level": level}).drop("_near", "_near_shifted")
+
+
 def _cells_around(seekers: DataFrame, axes: list[str]) -> DataFrame:
     """A row for each cell within ``reach`` of a point, on its ``level``, that the Earth's surface can run through."""
     side = CELL * F.pow(2.0, "level")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.nearest import nearest
+from staylens.operators.nearest import _with_reach, nearest
 from staylens.operators.numbering import rank_within
 from staylens.operators.quantiles import column_quantiles
 from staylens.plans import fact_repair, gold_model, gold_releases, ingest, raw_reports, statistics
@@ -98,6 +98,21 @@ def test_nearest_neighbours_equal_brute_force(spark):
         assert sorted(got.get(p[0], [])) == sorted((metres(p, o), o[0]) for o in points if o[1] == p[1] and o[0] != p[0])[:5]
 
 
+def test_neighbour_search_reaches_little_farther_than_the_answer(spark):
+    rng = np.random.default_rng(5)
+    places = np.vstack([rng.normal((3000, 3000), 5, (900, 2)), rng.uniform(0, 6000, (900, 2))])  # metres: a crowd in a wide plain
+    points = spark.createDataFrame([(i, "a", float(y / 111_195), float(x / 111_195)) for i, (x, y) in enumerate(places)], "id long, kind string, latitude double, longitude double")
+    farthest = {r.id: r.m for r in nearest(points, 3, ["kind"]).groupBy("id").agg(F.max("metres").alias("m")).collect()}
+    apart = np.sqrt(((places[:, None] - places[None]) ** 2).sum(-1))
+    assert all(abs(farthest[i] - np.sort(apart[i])[3]) <= 1 for i in range(len(places)))
+    flat = points.selectExpr("id", "kind", "latitude * 111195 as x", "longitude * 111195 as y", "0D as z", "row_number() over (order by latitude, id) as n")
+    line = {r.id: r.reach for r in _with_reach(flat, 3, ["kind"], ["x"]).collect()}
+    along = np.abs(places[:, None, 1] - places[None, :, 1])
+    for i in range(len(places)):  # in one dimension the points before and after hold the answer, save at the border of a block
+        assert np.sort(along[i])[3] <= line[i] + 1e-6
+    assert np.median([line[i] - np.sort(along[i])[3] for i in range(len(places))]) < 1.01
+
+
 def test_quantiles_by_narrowing(spark):
     rng = np.random.default_rng(1)
     columns = {"even": rng.normal(size=3000), "few": rng.integers(0, 4, 3000) * 1.0, "wide": np.exp(rng.normal(size=3000) * 50)}
