@@ -3,6 +3,9 @@ replacement that leaves other partitions alone."""
 
 from __future__ import annotations
 
+import gzip
+from contextlib import contextmanager
+
 from pyspark.sql import functions as F
 
 from staylens.sources import sinks
@@ -53,3 +56,27 @@ def test_reports_run_on_a_published_gold_layer(spark, tmp_path, data_root):
     layer = CatalogTables(spark, "published_gold")
     assert gold_reports.seasonality(layer).count() > 0
     assert build.reuse.first().passed
+
+
+def test_partitioned_writes_keep_files_open(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting, None)
+    kept_open = sinks.files_kept_open
+
+    @contextmanager
+    def watched(session):
+        with kept_open(session):
+            seen.append(session.conf.get(setting))
+            yield
+
+    monkeypatch.setattr(sinks, "files_kept_open", watched)
+    rows = spark.range(60).selectExpr("id", "id % 20 as mes")  # more partitions than files that stay open
+    path = sinks.write_parquet(rows, str(tmp_path / "months"), ["mes"])
+    assert seen == [str(sinks.OPEN_FILES)] and spark.conf.get(setting, None) == before
+    assert sorted((r.id, r.mes) for r in spark.read.parquet(path).collect()) == [(i, i % 20) for i in range(60)]
+
+
+def test_csv_export_is_compressed(spark, tmp_path):
+    path = sinks.write_csv(spark.range(3).selectExpr("id", "'a;b' as name").coalesce(1), str(tmp_path / "csv"), sep=";")
+    (part,) = (tmp_path / "csv").glob("part-*.csv.gz")
+    assert gzip.decompress(part.read_bytes()).decode() == 'id;name\n0;"a;b"\n1;"a;b"\n2;"a;b"\n' and read_csv(spark, path, ";").count() == 3
