@@ -211,10 +211,9 @@ def sample_listing_rows(silver: DataFrame, n: int = 90_000, seed: int = 0) -> Da
 def latest_delivery(df: DataFrame, key: list[str], order: list[str] = ("loaded_at", "last_scraped")) -> DataFrame:
     """One row per key: the latest delivery (greatest ``order``); remaining ties go to the greatest values of the
     other columns in table order (nulls lowest), so reruns pick the same row (exact repeats are identical)."""
-    from staylens.operators.latest import latest_per_key
     rest = [c for c in df.columns if c not in key and c not in order]
-    return latest_per_key(df, list(key), [F.col(c) for c in list(order) + rest],
-                          [c for c in df.columns if c not in key]).select(*df.columns)
+    # the order takes in every other column, so its greatest value is the row itself
+    return df.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_latest")).select(*key, "_latest.*").select(*df.columns)
 
 
 def clean_listings_to_silver(raw: DataFrame, year: int = 2019, sparse_limit: float = SPARSE_LIMIT,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import comparables
+from staylens.plans import cleaning, comparables
 from staylens.plans import listing_history as h
 from staylens.plans import gold_reports as g
 from staylens.plans import raw_reports as r
@@ -53,3 +53,8 @@ def test_filters_and_columns_reach_the_scan(tables):
     assert "ReadSchema: struct<srk_property_id:bigint,price:decimal(12,2)>" in plan
     season = _plan(g.seasonality(tables))
     assert "EqualTo(ano,2019)" in season and "srk_host_id" not in season.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_latest_delivery_carries_each_row_once(tables):
+    plan = _plan(cleaning.latest_delivery(tables.listing_snapshots, ["id"]))
+    assert "max_by" not in plan and "max(struct(loaded_at" in plan
