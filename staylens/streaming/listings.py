@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.numeric import round_dec
 from staylens.plans.ingest import _month_sql, _rule_sql
+from staylens.sources.sinks import files_kept_open
 from staylens.sources.snapshots import with_period
 
 
@@ -44,7 +45,8 @@ def stream_snapshot_ingest(spark: SparkSession, folder: str, bronze_path: str, c
     writer = (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
               .partitionBy("ano", "mes"))
     if until_caught_up:
-        writer.trigger(availableNow=True).start(bronze_path).awaitTermination()
+        with files_kept_open(spark):
+            writer.trigger(availableNow=True).start(bronze_path).awaitTermination()
     else:
         writer.start(bronze_path)
     return spark.read.schema(rows.schema).parquet(bronze_path)  # there may be no rows yet to tell the columns from
