@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.parsing import parse_list
@@ -56,8 +56,11 @@ def amenity_premium(raw: DataFrame) -> DataFrame:
     items = F.explode(F.concat("items", F.array(F.lit(None).cast("string"))))
     prices = rows.select("room_type", "price", items.alias("amenity")).groupBy("room_type", "amenity", "price").agg(F.count("*").alias("rows"))
     medians = prices.groupBy("room_type", "amenity").agg(F.sum("rows").alias("rows"), F.percentile("price", 0.5, F.col("rows")).alias("median"))
-    rooms = medians.where("amenity is null").select("room_type", F.col("rows").alias("all_rows"), F.col("median").alias("room_median"))
-    return medians.where("amenity is not null").join(rooms, "room_type").select(
+    # a window over these few rows, since a join would parse all lists a second time
+    room = Window.partitionBy("room_type")
+    whole = {"all_rows": "rows", "room_median": "median"}
+    medians = medians.withColumns({name: F.max(F.when(F.col("amenity").isNull(), F.col(c))).over(room) for name, c in whole.items()})
+    return medians.where("amenity is not null").select(
         "room_type", "amenity", F.col("rows").alias("rows_with"), (100 * F.col("rows") / F.col("all_rows")).alias("share_pct"),
         F.col("median").alias("median_price"), "room_median",
         F.when(F.col("room_median") != 0, 100 * (F.col("median") / F.col("room_median") - 1)).alias("premium_pct"))

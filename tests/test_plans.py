@@ -55,6 +55,10 @@ def test_filters_and_columns_reach_the_scan(tables):
     assert "EqualTo(ano,2019)" in season and "srk_host_id" not in season.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_amenity_lists_are_parsed_once(tables):
+    assert _plan(r.amenity_premium(tables.listing_snapshots)).count("FileScan") == 1
+
+
 def test_latest_delivery_carries_each_row_once(tables):
     plan = _plan(cleaning.latest_delivery(tables.listing_snapshots, ["id"]))
     assert "max_by" not in plan and "max(struct(loaded_at" in plan
