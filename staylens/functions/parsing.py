@@ -16,7 +16,7 @@ from staylens.schemas import MONEY_TYPE
 def _number(c: Column) -> Column:
     """Text as a double.  A plain cast also reads '3d', '90f', 'inf' and '0x1p3', so the last character must not be a letter,
     and none an x."""
-    return F.when((F.substring(c, -1, 1) <= "9") & ~F.contains(F.lower(c), F.lit("x")), c.try_cast("double"))
+    return F.when((F.substring(c, -1, 1) <= "9") & ~F.contains(c, F.lit("x")) & ~F.contains(c, F.lit("X")), c.try_cast("double"))
 
 
 def parse_percent(c: Column) -> Column:
@@ -49,23 +49,17 @@ def parse_int(c: Column) -> Column:
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing white space, tabs included (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-_RUN_MARK = "\ue000"  # a private-use character, absent from real text
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of each run of letters and lower-case the rest.
 
-    ``initcap`` alone only starts words after spaces ('Ana-maria').  Marking
-    every letter that follows a non-letter with a private-use character and a
-    space lets ``initcap`` start a word there too; removing the marks gives
-    'Ana-Maria' and "D'Ávila", for letters of any script.  Every step is a
-    built-in with generated code, so the parsing projection stays compiled.
+    ``initcap`` alone only starts words after spaces ('Ana-maria').  Applied to pieces that each start with a run of
+    letters, it gives 'Ana-Maria' and "D'Ávila", for letters of any script.  The lambda also keeps Spark from fusing the
+    parsing of all columns into a single method, which would be too long for the JVM to compile.
     """
-    marked = F.regexp_replace(c, r"(?<=\P{L})(?=\p{L})", _RUN_MARK + " ")
-    return F.replace(F.initcap(marked), F.lit(_RUN_MARK + " "), F.lit(""))
+    return F.array_join(F.transform(F.split(c, r"(?<=\P{L})(?=\p{L})"), F.initcap), "")
 
 
 def clean_name(c: Column) -> Column:

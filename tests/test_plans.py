@@ -59,6 +59,12 @@ def test_amenity_lists_are_parsed_once(tables):
     assert _plan(r.amenity_premium(tables.listing_snapshots)).count("FileScan") == 1
 
 
+def test_parsing_of_all_columns_is_not_one_method(tables):
+    # Spark marks steps that it fuses into one method with *(n)
+    steps = [line for line in _plan(cleaning.parse_listing_fields(tables.listing_snapshots)).splitlines() if "Project" in line]
+    assert "*(" not in steps[0]
+
+
 def test_latest_delivery_carries_each_row_once(tables):
     plan = _plan(cleaning.latest_delivery(tables.listing_snapshots, ["id"]))
     assert "max_by" not in plan and "max(struct(loaded_at" in plan
