@@ -23,7 +23,7 @@ from staylens.operators.numbering import dense_number
 from staylens.operators.quantiles import fit_fences, quantiles, within
 from staylens.operators.sampling import sample_rows
 from staylens.schemas import ANALYSIS_COLUMNS, SILVER_COLUMNS
-from staylens.session import materialize
+from staylens.session import materialize, wide_rows_compiled
 from staylens.sources.snapshots import with_period
 
 # Rare categories: a value seen in fewer than this share of all rows is relabelled (property types below 2 %,
@@ -232,11 +232,14 @@ def clean_listings_to_silver(raw: DataFrame, year: int = 2019, sparse_limit: flo
     # The pick above is a wide struct aggregate; writing it once serves the statistics below
     # and keeps the optimizer from re-deriving constraints through every unpacked field.
     rows = materialize(rows.select(*kept), "listings-latest")
-    sparse = [c for c in sparse_columns(rows, sparse_limit) if c in ANALYSIS_COLUMNS]
-    # The typed rows are written once: the fences below are four aggregates over them.
+    with wide_rows_compiled(rows.sparkSession):
+        sparse = [c for c in sparse_columns(rows, sparse_limit) if c in ANALYSIS_COLUMNS]
+    # The typed rows are written before the incomplete ones go, since a filter on them would parse everything twice.
     parsed = materialize(parse_listing_fields(rows, carry=("ano", "mes")), "listings-typed")
     analysis = [c for c in parsed.columns if c not in sparse and c not in ("maximum_nights",)]
     complete = parsed.na.drop("any", subset=[c for c in parsed.columns if c not in sparse]).select(*analysis)
+    # Fences and category counts take many passes; over these rows each one reads its own few columns only.
+    complete = materialize(complete, "listings-complete")
     survivors, _ = remove_outliers_in_order(complete, outlier_columns, k)
     for column, share, label in rare_rules:
         survivors = fold_rare(survivors, column, share, label)

@@ -68,3 +68,12 @@ def test_parsing_of_all_columns_is_not_one_method(tables):
 def test_latest_delivery_carries_each_row_once(tables):
     plan = _plan(cleaning.latest_delivery(tables.listing_snapshots, ["id"]))
     assert "max_by" not in plan and "max(struct(loaded_at" in plan
+
+
+def test_fences_read_stored_complete_rows(spark, tables, monkeypatch):
+    seen, remove = [], cleaning.remove_outliers_in_order
+    monkeypatch.setattr(cleaning, "remove_outliers_in_order", lambda df, *rest: seen.append(_plan(df.select("price"))) or remove(df, *rest))
+    limit = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    cleaning.clean_listings_to_silver(spark.createDataFrame([], tables.listing_snapshots.schema))
+    assert "Filter " not in seen[0] and "host_name" not in seen[0]
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
