@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import listing_history, silver_loads, statistics
-from staylens.sources.snapshots import with_period
+from staylens.sources.snapshots import read_csv, read_snapshot_files, with_period
 from staylens.sources.tables import Tables
 from staylens.streaming import listings as streaming
 
@@ -115,3 +115,19 @@ def test_correlations_with_nulls_in_every_column_equal_pandas(spark):
             assert r.r is None
         else:
             assert abs(r.r - want.loc[r.col_a, r.col_b]) < 1e-9
+
+
+def test_large_monthly_files_are_read_in_splits(spark, tmp_path):
+    # made-up listing files: line breaks, separators and quotes inside values, stray quotes outside, and blank lines
+    rows = [f'{i},"Casa ""{i}"", azul\n{"linha, " * (i % 7)}\r\n\n""fim""",5" x {i},"{{TV,""Cable TV""}}"\n' + "\n" * (i % 3 == 0) for i in range(400)]
+    (tmp_path / "jan2019.csv").write_bytes(("id,name,price,amenities\n" + "".join(rows) + '400,"' + "muito longo\n" * 300 + '",$1,').encode())
+    (tmp_path / "fev2019.csv").write_bytes(b"id,name,price,amenities\r\n" + b'1,"a\nb",$2,x\r\n2,c,$3\r\n\r\n3,"d",$4,"y",z\r\n' * 50)
+    whole = read_csv(spark, [str(tmp_path / f) for f in ("jan2019.csv", "fev2019.csv")]).na.fill("").collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+    try:
+        got = read_snapshot_files(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 10
+        assert sorted(map(tuple, got.select("id", "name", "price", "amenities").na.fill("").collect())) == sorted(map(tuple, whole))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
