@@ -15,8 +15,8 @@ from staylens.schemas import MONEY_TYPE
 
 def _number(c: Column) -> Column:
     """Text as a double.  A plain cast also reads '3d', '90f', 'inf' and '0x1p3', so the last character must not be a letter,
-    and none an x."""
-    return F.when((F.substring(c, -1, 1) <= "9") & ~F.contains(c, F.lit("x")) & ~F.contains(c, F.lit("X")), c.try_cast("double"))
+    and none an x.  Text with two points, such as '9.0.0', is no number either; a cast would find out by a slow exception."""
+    return F.when((F.substring(c, -1, 1) <= "9") & (F.substring_index(c, ".", 2) == c) & ~F.contains(c, F.lit("x")) & ~F.contains(c, F.lit("X")), c.try_cast("double"))
 
 
 def parse_percent(c: Column) -> Column:

@@ -23,7 +23,7 @@ from staylens.operators.numbering import dense_number
 from staylens.operators.quantiles import fit_fences, quantiles, within
 from staylens.operators.sampling import sample_rows
 from staylens.schemas import ANALYSIS_COLUMNS, SILVER_COLUMNS
-from staylens.session import materialize, wide_rows_compiled
+from staylens.session import materialize
 from staylens.sources.snapshots import with_period
 
 # Rare categories: a value seen in fewer than this share of all rows is relabelled (property types below 2 %,
@@ -67,27 +67,29 @@ def parse_listing_fields(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         *carry)
 
 
-def missing_counts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(column_name, missing, total) for each column, text markers counted as missing; one aggregate."""
+def missing_counts(raw: DataFrame, columns: list[str] | None = None, markers: bool = True) -> DataFrame:
+    """(column_name, missing, total) for each column, text markers counted as missing; one aggregate.
+
+    Without ``markers`` only nulls count, which is much faster on rows whose markers are nulls already."""
     cols = columns or raw.columns
-    text = {f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"}
+    text = {f.name for f in raw.schema.fields if markers and f.dataType.simpleString() == "string"}
     wide = raw.agg(F.count(F.lit(1)).alias("total"),
                    *[F.count_if(is_missing(F.col(c), c in text)).alias(c) for c in cols])
     return (wide.unpivot(["total"], cols, "column_name", "missing")
             .select("column_name", F.col("missing").cast("long").alias("missing"), "total"))
 
 
-def drop_sparse_columns(raw: DataFrame, limit: float = SPARSE_LIMIT) -> DataFrame:
+def drop_sparse_columns(raw: DataFrame, limit: float = SPARSE_LIMIT, markers: bool = True) -> DataFrame:
     """Missing count and share of every column, and whether it is sparse enough to drop (more than ``limit``)."""
-    counts = missing_counts(raw)
+    counts = missing_counts(raw, markers=markers)
     share = F.lit(Decimal(str(limit))).cast("decimal(20,10)")
     return counts.select("column_name", "missing",
                          F.try_divide(F.col("missing").cast("double"), F.col("total")).alias("null_fraction"),
                          (F.col("missing") > share * F.col("total")).alias("dropped"))
 
 
-def sparse_columns(raw: DataFrame, limit: float = SPARSE_LIMIT) -> list[str]:
-    return [r["column_name"] for r in drop_sparse_columns(raw, limit).where("dropped").collect()]
+def sparse_columns(raw: DataFrame, limit: float = SPARSE_LIMIT, markers: bool = True) -> list[str]:
+    return [r["column_name"] for r in drop_sparse_columns(raw, limit, markers).where("dropped").collect()]
 
 
 def _missing_sql(c: str, text: bool) -> str:
@@ -229,13 +231,15 @@ def clean_listings_to_silver(raw: DataFrame, year: int = 2019, sparse_limit: flo
     if latest_only:
         rows = latest_delivery(rows, ["id", "ano", "mes"])
     kept = ["id", "file_name", "loaded_at"] + ANALYSIS_COLUMNS + ["ano", "mes"]
-    # The pick above is a wide struct aggregate; writing it once serves the statistics below
-    # and keeps the optimizer from re-deriving constraints through every unpacked field.
-    rows = materialize(rows.select(*kept), "listings-latest")
-    with wide_rows_compiled(rows.sparkSession):
-        sparse = [c for c in sparse_columns(rows, sparse_limit) if c in ANALYSIS_COLUMNS]
-    # The typed rows are written before the incomplete ones go, since a filter on them would parse everything twice.
-    parsed = materialize(parse_listing_fields(rows, carry=("ano", "mes")), "listings-typed")
+    text = {f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"} & set(ANALYSIS_COLUMNS)
+    # The pick above is a wide struct aggregate; writing it once serves the statistics below and keeps the optimizer from
+    # re-deriving constraints through every unpacked field.  Missing markers become nulls, which are quick to count and to filter.
+    rows = materialize(rows.select(*[null_if_missing(c).alias(c) if c in text else c for c in kept]), "listings-latest")
+    sparse = [c for c in sparse_columns(rows, sparse_limit, markers=False) if c in ANALYSIS_COLUMNS]
+    # A missing text has no typed value, so only rows that may stay are parsed.  Text that does not parse shows afterwards;
+    # the typed rows are written before that filter, which would parse everything twice.
+    whole = rows.na.drop("any", subset=[c for c in ANALYSIS_COLUMNS if c not in sparse])
+    parsed = materialize(parse_listing_fields(whole, carry=("ano", "mes")), "listings-typed")
     analysis = [c for c in parsed.columns if c not in sparse and c not in ("maximum_nights",)]
     complete = parsed.na.drop("any", subset=[c for c in parsed.columns if c not in sparse]).select(*analysis)
     # Fences and category counts take many passes; over these rows each one reads its own few columns only.

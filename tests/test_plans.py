@@ -3,7 +3,10 @@ the Parquet scan."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.plans import cleaning, comparables
 from staylens.plans import listing_history as h
@@ -77,3 +80,20 @@ def test_fences_read_stored_complete_rows(spark, tables, monkeypatch):
     cleaning.clean_listings_to_silver(spark.createDataFrame([], tables.listing_snapshots.schema))
     assert "Filter " not in seen[0] and "host_name" not in seen[0]
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
+
+
+def test_only_complete_rows_are_parsed(spark, tables, monkeypatch):
+    seen, parse = [], cleaning.parse_listing_fields
+    monkeypatch.setattr(cleaning, "parse_listing_fields", lambda df, **more: seen.append(df.count()) or parse(df, **more))
+    schema = tables.listing_snapshots.schema
+    made_up = {"string": "1", "bigint": 1, "timestamp": dt.datetime(2019, 2, 1)}
+    row = {f.name: made_up[f.dataType.simpleString()] for f in schema} | {"file_name": "jan2019.csv"}
+    rows = [row, row | {"id": 2, "beds": "N/A"}, row | {"id": 3, "price": None}]
+    cleaning.clean_listings_to_silver(spark.createDataFrame([tuple(r.values()) for r in rows], schema))
+    assert seen == [1]
+
+
+def test_text_with_two_points_is_no_number(spark):
+    from staylens.functions.parsing import parse_double
+    df = spark.createDataFrame([("9.0.0",), ("9.5",), (".5",), ("7.",), ("1..",), ("-3",)], "t string")
+    assert [r[0] for r in df.select(parse_double(F.col("t"))).collect()] == [None, 9.5, 0.5, 7.0, None, -3.0]
