amenity_premium: parse each amenity list once

Symptom: The report spent most of its CPU time on splitting amenity lists into items.
Evidence: The plan had the whole list parser twice, in the projection and in the filter under it, because rows with nulls were dropped after parsing. Over 0.06 GB the first stage took 83 task seconds; the report took 1507 task and 1452 JVM CPU seconds a GB.
Fix: Rows without a room type, price or list are dropped before the lists are parsed. A list is null only where its text is, so the same rows stay.
Effect: at 1 GB of input CPU 1343 -> 944 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 113 -> 79 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7900 -> 4980 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 214 -> 135 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1428 -> 975 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 123 -> 83 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -51,7 +51,9 @@ def amenity_premium(raw: DataFrame) -> DataFrame:
 
     Rows are counted per price before the medians are taken, so a common amenity is a short list of prices."""
     price = F.translate("price", "$,", "").try_cast("double")
-    rows = raw.select("room_type", price.alias("price"), F.array_distinct(parse_list(F.col("amenities"))).alias("items")).dropna()
+    # a filter on the parsed lists would parse every list twice
+    rows = raw.select("room_type", price.alias("price"), "amenities").dropna()
+    rows = rows.select("room_type", "price", F.array_distinct(parse_list(F.col("amenities"))).alias("items"))
     # the whole room type counts as one more item, which no list can hold
     items = F.explode(F.concat("items", F.array(F.lit(None).cast("string"))))
     prices = rows.select("room_type", "price", items.alias("amenity")).groupBy("room_type", "amenity", "price").agg(F.count("*").alias("rows"))

@@ -145,6 +145,12 @@ def test_amenities_in_quotes(spark):
     assert got == {("Flat", "TV"): (2, 200 / 3, 550.0, 100.0, 100 * (5.5 - 1)), ("Flat", "Shampoo, soap"): (1, 100 / 3, 100.0, 100.0, 0.0), ("Room", "Wifi"): (1, 100.0, 0.0, 0.0, None)}
 
 
+def test_amenity_rows_without_a_value_do_not_count(spark):
+    listed = [("Flat", "{TV,TV}", "$100.00"), ("Flat", "{TV}", "NaN"), ("Flat", "{TV}", None), ("Flat", None, "$7.00"), (None, "{TV}", "$7.00"), ("Flat", "", "$300.00")]
+    listed = spark.createDataFrame(listed * 2, "room_type string, amenities string, price string")
+    assert [tuple(r) for r in raw_reports.amenity_premium(listed).collect()] == [("Flat", "TV", 2, 50.0, 100.0, 200.0, -50.0)]
+
+
 def test_monthly_files_share_a_scan_for_each_header(spark, tmp_path):
     # made-up listing files: one has its columns in another order, one lacks a column
     files = {"jan2019.csv": 'id,name,host_id,price\n1,"Casa, ""azul""\nnova",7,$1\n2, spaced ,8,\n', "Fev2019.csv": "price,host_id,name,id\n$3,x,N/A,3\n",

@@ -59,7 +59,8 @@ def test_filters_and_columns_reach_the_scan(tables):
 
 
 def test_amenity_lists_are_parsed_once(tables):
-    assert _plan(r.amenity_premium(tables.listing_snapshots)).count("FileScan") == 1
+    plan = _plan(r.amenity_premium(tables.listing_snapshots))
+    assert plan.count("FileScan") == 1 and plan.count("regexp_extract_all") == 1
 
 
 def test_parsing_of_all_columns_is_not_one_method(tables):
